@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cadenza.operators import content, features, ranking
 from cadenza.plans.evaluation import evaluate_lists
 from cadenza.plans.stages import stages_for
-from cadenza.sources.tables import write_scores
 
 NEIGHBOURS = 100
 CANDIDATES = 30
@@ -59,7 +58,7 @@ def content_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 CANDIDATES, key="sig")
         return recs.select("user_id", "item_id", "score", F.col("rank").cast("int").alias("rank"))
     out = st.stage("content_candidates", build)
-    st.memo("content_recs_written", lambda: write_scores(out, st.path("content_recs")))
+    st.stage("content_recs", lambda: out.select("user_id", "item_id", F.col("score").cast("float")))
     return out
 
 

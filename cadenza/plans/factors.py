@@ -27,9 +27,12 @@ def als_model(spark: SparkSession, data_dir: str) -> ALSModel:
     st = stages_for(spark, data_dir)
 
     def build():
-        model = factors.fit_als(user_item_counts(spark, data_dir), RANK, ITERATIONS, REG)
-        model.write().overwrite().save(st.path("als_model"))
-        return ALSModel.load(st.path("als_model"))
+        path = st.path("als_model")
+        if not st.done(path):
+            model = factors.fit_als(user_item_counts(spark, data_dir), RANK, ITERATIONS, REG)
+            model.write().overwrite().save(path)
+            st.mark_done(path)
+        return ALSModel.load(path)
     return st.memo("als_model", build)
 
 

@@ -45,9 +45,12 @@ def ranker(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> Pipeline
     st = stages_for(spark, data_dir)
 
     def build():
-        model = ranking.fit_ranker(ranker_training_set(spark, data_dir), rounds, RATE, DEPTH)
-        model.write().overwrite().save(st.path("ranker"))
-        return PipelineModel.load(st.path("ranker"))
+        path = st.path(f"ranker-{rounds}")
+        if not st.done(path):
+            model = ranking.fit_ranker(ranker_training_set(spark, data_dir), rounds, RATE, DEPTH)
+            model.write().overwrite().save(path)
+            st.mark_done(path)
+        return PipelineModel.load(path)
     return st.memo(f"ranker_{rounds}", build)
 
 

@@ -1,24 +1,31 @@
 """Materialised stage tables of the batch job over one folder of input tables.
 
-Each stage is built once per session and input folder, written as Parquet under a run
-folder inside the shared checkpoint folder, and read back. Later stages start from the
-written table, so lineage stays short, a lost executor only re-runs the current stage,
-and several reports reuse one cleaning and split.
+Each stage is written as Parquet under a folder of the shared checkpoint folder and read
+back. Later stages start from the written table, so lineage stays short, a lost executor
+only re-runs the current stage, and several reports reuse one cleaning and split.
+
+The folder is keyed by the input folder, the sizes and times of its files and the code
+version, and a stage is reused only when its write committed (``_SUCCESS``). A rerun of
+the job, in this session or a later one, skips the stages that are already complete.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import posixpath
 import threading
+from pathlib import Path
 from typing import Callable
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import cleaning, split
 from cadenza.operators.dictionary import id_dictionary
-from cadenza.session import new_run_dir
+from cadenza.session import shared_dir
 from cadenza.sources.tables import read_raw, write_table
 
 HISTORY_CAP = 100
@@ -34,7 +41,8 @@ class Stages:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.out_dir = out_dir or new_run_dir(spark, "stages")
+        self.out_dir = out_dir or posixpath.join(shared_dir(spark).rstrip("/"), "cadenza",
+                                                 f"stages-{stage_key(data_dir)}")
         self._tables: dict[str, DataFrame] = {}
         self._objects: dict[str, object] = {}
 
@@ -45,15 +53,32 @@ class Stages:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
+    def committed(self, path: str) -> bool:
+        """Whether a write to ``path`` finished (its commit marker exists)."""
+        try:
+            self.spark.read.text(posixpath.join(path, "_SUCCESS")).schema
+            return True
+        except AnalysisException:
+            return False
+
     def stage(self, name: str, build: Callable[[], DataFrame],
               partition_by: list[str] | None = None) -> DataFrame:
         """Write ``build()`` once as stage ``name`` and return the written table."""
         if name not in self._tables:
             path = self.path(name)
-            write_table(build(), path, partition_by)
+            if not self.committed(path):
+                write_table(build(), path, partition_by)
             self._tables[name] = self.spark.read.parquet(path)
         return self._tables[name]
 
+    def mark_done(self, path: str) -> None:
+        """Record that everything under ``path`` was written (for saved models)."""
+        self.spark.createDataFrame([("done",)], "status string").write.mode("overwrite").text(
+            posixpath.join(path, "_complete"))
+
+    def done(self, path: str) -> bool:
+        return self.committed(posixpath.join(path, "_complete"))
+
     def memo(self, name: str, build: Callable[[], object]) -> object:
         """Memoise a non-table result (a fitted model, a summary) for this input."""
         if name not in self._objects:
@@ -109,6 +134,28 @@ class Stages:
         return self.history().select(F.max("started_at")).scalar()
 
 
+def _code_version() -> str:
+    """Digest of this package's sources: stage tables of other code are not reused."""
+    digest = hashlib.sha1()
+    root = Path(__file__).resolve().parent.parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
+def stage_key(data_dir: str) -> str:
+    """Key of an input folder: its location, its files' sizes and times, the code version."""
+    digest = hashlib.sha1(_code_version().encode())
+    digest.update(data_dir.encode())
+    if "://" not in data_dir and os.path.isdir(data_dir):
+        for entry in sorted(Path(data_dir).rglob("*")):
+            if entry.is_file():
+                info = entry.stat()
+                digest.update(f"{entry.relative_to(data_dir)}:{info.st_size}:{info.st_mtime_ns}".encode())
+    return digest.hexdigest()[:16]
+
+
 def stages_for(spark: SparkSession, data_dir: str) -> Stages:
     """The memoised stages of ``data_dir`` in this session."""
     location = data_dir if "://" in data_dir else os.path.abspath(data_dir)
