@@ -188,3 +188,18 @@ def user_features(history: DataFrame, items: DataFrame, latest: Column,
         F.col("days_since_last").alias("user_days_since_last_listen"),
         F.coalesce("artists", zero).alias("user_unique_artists"),
         F.col("replay_rate").alias("user_replay_rate"))
+
+
+def tag_daily_trends(plays: DataFrame, items: DataFrame, rows: int = 7, col: str = "genres",
+                     tag: str = "genre_id") -> DataFrame:
+    """Daily plays per tag (a play counts once per distinct tag of its item) with the mean
+    of this and up to ``rows - 1`` earlier rows of the same tag.
+
+    Plays are counted per (item, day) before tags are attached; each tag's series is
+    bounded by the number of days, so the window partitions stay small.
+    """
+    daily = daily_item_plays(plays)
+    per_tag = (explode_tags(daily, items, col=col, tag=tag)
+               .groupBy(tag, "day").agg(F.sum("plays").alias("plays")))
+    w = Window.partitionBy(tag).orderBy("day").rowsBetween(-(rows - 1), 0)
+    return per_tag.withColumn("moving_avg_7d", F.avg("plays").over(w))

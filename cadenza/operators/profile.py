@@ -55,6 +55,19 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     return row.select(F.inline(F.array(*entries)))
 
 
+def distinct_values(df: DataFrame, col: str, out: str = "value") -> DataFrame:
+    """Distinct non-null values of a column; list columns are flattened first."""
+    c = F.col(col)
+    if isinstance(df.schema[col].dataType, T.ArrayType):
+        c = F.explode(c)
+    return df.select(c.alias(out)).where(F.col(out).isNotNull()).distinct()
+
+
+def cardinality(df: DataFrame, col: str) -> Column:
+    """Number of distinct non-null values of a column, as a scalar subquery column."""
+    return distinct_values(df, col).select(F.count(F.lit(1))).scalar()
+
+
 def numeric_ranges(df: DataFrame) -> DataFrame:
     """For each integer column: minimum, maximum and the narrowest integer type holding both.
 

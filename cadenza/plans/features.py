@@ -88,3 +88,10 @@ def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = genre_vocabulary(spark, data_dir).select(F.count(F.lit(1))).scalar()
     return st.stage("user_features", lambda: features.user_features(
         st.history(), st.clean_tracks(), st.history_max_time(), vocab))
+
+
+def genre_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily plays per genre over clean plays with a seven-row moving average."""
+    st = stages_for(spark, data_dir)
+    return features.tag_daily_trends(st.clean_plays(), st.clean_tracks()).select(
+        "genre_id", "day", "plays", "moving_avg_7d")
