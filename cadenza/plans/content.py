@@ -51,7 +51,10 @@ def content_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stages_for(spark, data_dir)
 
     def build():
-        hist = st.history()
+        # The capped history (at most 100 rows per user) is hash-partitioned by user once;
+        # per-signature counts, per-(user, track) sums and the per-user top 30 then all
+        # reuse that partitioning when the neighbour table is broadcast.
+        hist = st.history().repartition("user_id")
         sig = st.clean_tracks().select("item_id", content.signature(F.col("genres")).alias("sig"))
         counts = hist.join(sig, "item_id").groupBy("user_id", "sig").agg(F.count(F.lit(1)).alias("plays"))
         recs = content.recommend_from_neighbors(counts, _signature_neighbors(spark, data_dir), hist,

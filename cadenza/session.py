@@ -6,7 +6,9 @@ Jobs write stage tables and checkpoints under the folder the cluster names in
 
 from __future__ import annotations
 
+import os
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,8 +51,9 @@ def build_session(master: str | None = None, app_name: str = "cadenza",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    Uses ``spark.checkpoint.dir`` or the folder set with ``setCheckpointDir``. Raises when
-    neither is set: a job must not fall back to a machine-local folder.
+    Uses ``spark.checkpoint.dir`` or the folder set with ``setCheckpointDir``. A local-mode
+    session (one machine is the whole cluster) without either gets a fixed folder under the
+    machine's temporary folder; on a cluster a job refuses to fall back to a local folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -62,9 +65,12 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(os.path.join(tempfile.gettempdir(), "cadenza-checkpoints"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
-        "spark.checkpoint.dir is not set; configure a shared folder for stage tables "
-        "and checkpoints")
+        "spark.checkpoint.dir is not set; configure a folder shared by the cluster for stage "
+        "tables and checkpoints")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
