@@ -56,7 +56,8 @@ def signature_vectors(items: DataFrame, weights: DataFrame, k: int,
     """Per signature: its weight map and item count with its k smallest item ids; and
     the (signature, tag, weight) rows."""
     sig = items.select("item_id", signature(F.col("genres")).alias("sig"))
-    first_ids = rank_per_group(sig, "sig", [F.col("item_id").asc()], k=k, rank_col="_r")
+    first_ids = rank_per_group(sig, "sig", [F.col("item_id").asc()], k=k, rank_col="_r",
+                               salt_by=["item_id"])
     counts = sig.groupBy("sig").agg(F.count(F.lit(1)).alias("n_items"))
     ids = first_ids.groupBy("sig").agg(F.sort_array(F.collect_list("item_id")).alias("first_ids"))
     rows = (weights.join(sig, "item_id").groupBy("sig", tag)
@@ -86,7 +87,7 @@ def signature_neighbors(table: DataFrame, rows: DataFrame, k: int = 100, depth:
     done = []
     while True:
         ranked = rank_per_group(lists, tag, [F.col("a").desc(), F.col("sig").asc()], k=depth + 1,
-                                rank_col="_r")
+                                rank_col="_r", salt_by=["sig"])
         top = ranked.where(F.col("_r") <= depth).select(tag, F.col("sig").alias("cand"))
         thr = ranked.where(F.col("_r") == depth + 1).select(tag, F.col("a").alias("_thr"))
         q = rows.join(pending, "sig", "left_semi").select("sig", tag, F.abs("weight").alias("qa"))

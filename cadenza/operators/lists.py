@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.topk import rank_per_group
+
 DEFAULT_K = 10
 STORE_CAPACITY = 11
 
@@ -33,6 +35,10 @@ def recent_events(plays: DataFrame, k: int | Column = DEFAULT_K,
     The per-user limit is planned as a map-side group limit before the shuffle.
     """
     limit = k if capacity is None else (min(k, capacity) if isinstance(k, int) else F.least(k, F.lit(capacity)))
+    if isinstance(limit, int):
+        ranked = rank_per_group(plays, "user_id", [F.col("seq").desc()], k=limit, rank_col="pos",
+                                salt_by=["seq"])
+        return ranked.withColumn("pos", F.col("pos").cast("int"))
     w = Window.partitionBy("user_id").orderBy(F.col("seq").desc())
     return (plays.withColumn("pos", F.row_number().over(w).cast("int"))
             .where(F.col("pos") <= limit))

@@ -30,13 +30,16 @@ def time_split(plays: DataFrame, train_end: dt.datetime = TRAIN_END,
     return plays.withColumn(out, part)
 
 
-def keep_active_users(events: DataFrame, min_events: int = 5, user: str = "user_id") -> DataFrame:
-    """Plays of users with at least ``min_events`` plays (repeats count).
+def keep_active_users(events: DataFrame, min_events: int = 5, user: str = "user_id",
+                      counted: DataFrame | None = None) -> DataFrame:
+    """Rows of ``events`` whose user has at least ``min_events`` plays in ``counted``
+    (default: ``events`` itself; repeats count).
 
     Counting is a partially aggregated group-by; the semi join is skew-split by adaptive
     execution for heavy users.
     """
-    active = (events.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
+    source = counted if counted is not None else events
+    active = (source.groupBy(user).agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") >= min_events).select(user))
     return events.join(active, user, "left_semi")
 
@@ -44,7 +47,7 @@ def keep_active_users(events: DataFrame, min_events: int = 5, user: str = "user_
 def cap_history(events: DataFrame, n: int = 100, user: str = "user_id") -> DataFrame:
     """Each user's latest ``n`` plays by ``started_at`` then ``track_seq``, newest first."""
     ranked = rank_per_group(events, user, [F.col("started_at").desc(), F.col("track_seq").desc()],
-                            k=n, rank_col="_r")
+                            k=n, rank_col="_r", salt_by=["track_seq"])
     return ranked.drop("_r")
 
 

@@ -168,7 +168,8 @@ def catalog_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _named(name_col):
-    return name_col.isNotNull() & (F.trim(name_col) != F.lit(""))
+    """A name that is non-null and not empty once white space is stripped from both ends."""
+    return name_col.isNotNull() & (F.regexp_replace(name_col, r"^\s+|\s+$", "") != F.lit(""))
 
 
 def catalog_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

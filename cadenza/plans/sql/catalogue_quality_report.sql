@@ -10,5 +10,5 @@ SELECT
       WHERE d.track_id IS NOT NULL AND d.track_id NOT IN (SELECT track_id FROM tracks)) AS orphan_plays,
     (SELECT count(*) FROM tracks t WHERE NOT EXISTS (
         SELECT 1 FROM catalog_names n WHERE n.type = 'track' AND n.id = t.track_id
-          AND n.name IS NOT NULL AND trim(n.name) <> '')) AS unnamed_tracks,
+          AND n.name IS NOT NULL AND regexp_replace(n.name, '^\s+|\s+$', '', 'g') <> '')) AS unnamed_tracks,
     (SELECT count(*) FROM catalog_names) - (SELECT count(*) FROM (SELECT DISTINCT * FROM catalog_names)) AS repeated_names

@@ -119,7 +119,10 @@ class Stages:
         """Latest 100 training plays of users with at least 5, with dense codes."""
         def build() -> DataFrame:
             train = self.part("train")
-            capped = split.cap_history(split.keep_active_users(train, MIN_TRAIN_PLAYS), HISTORY_CAP)
+            # Capping first is equivalent (activity is a count over all training plays) and
+            # keeps the semi join on at most 100 rows per user.
+            capped = split.keep_active_users(split.cap_history(train, HISTORY_CAP), MIN_TRAIN_PLAYS,
+                                             counted=train)
             users = self.user_codes().select(F.col("id").alias("user_id"),
                                              F.col("code").alias("user_code"))
             items = self.item_codes().select(F.col("id").alias("item_id"),
