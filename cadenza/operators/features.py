@@ -100,19 +100,23 @@ def item_features(history: DataFrame, latest: Column) -> DataFrame:
         "absolute_growth", "momentum")
 
 
-def user_activity(history: DataFrame, latest: Column) -> DataFrame:
+def user_activity(history: DataFrame, latest: Column, with_recent: bool = False) -> DataFrame:
     """Per user: plays, distinct items, first and last play, lifetime and recency in whole
-    days to the latest play of any user, and replay rate."""
+    days to the latest play of any user, and replay rate; with ``with_recent`` also the
+    plays of the last 7 and 30 days, in the same aggregate."""
+    recent = [F.count_if(F.col("started_at") >= _since(latest, d)).alias(n)
+              for d, n in ((7, "last_7d"), (30, "last_30d"))] if with_recent else []
     g = history.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct("item_id").alias("unique_tracks"),
         F.min("started_at").alias("first_play"),
-        F.max("started_at").alias("last_play"))
+        F.max("started_at").alias("last_play"), *recent)
     return g.select(
         "user_id", "plays", "unique_tracks", "first_play", "last_play",
         scalar.whole_days(F.col("first_play"), latest).alias("lifetime_days"),
         scalar.whole_days(F.col("last_play"), latest).alias("days_since_last"),
-        scalar.replay_rate(F.col("plays"), F.col("unique_tracks")).alias("replay_rate"))
+        scalar.replay_rate(F.col("plays"), F.col("unique_tracks")).alias("replay_rate"),
+        *[F.col(n) for n in (("last_7d", "last_30d") if with_recent else ())])
 
 
 def user_recent_counts(history: DataFrame, latest: Column, days=(7, 30),
@@ -167,13 +171,13 @@ def user_unique_artists(history: DataFrame, items: DataFrame) -> DataFrame:
 def user_features(history: DataFrame, items: DataFrame, latest: Column,
                   vocabulary_size: Column) -> DataFrame:
     """The twelve per-user features for the ranker, one row per history user."""
-    act = user_activity(history, latest)
-    recent = user_recent_counts(history, latest)
+    # Activity and recency come from one aggregate over the history.
+    act = user_activity(history, latest, with_recent=True)
     counts = user_tag_counts(history, items)
     top = pivot_top_tags(user_top_tags(counts))
     ratio = user_tag_ratio(counts, vocabulary_size)
     artists = user_unique_artists(history, items)
-    out = (act.join(recent, "user_id", "left").join(top, "user_id", "left")
+    out = (act.join(top, "user_id", "left")
            .join(ratio, "user_id", "left").join(artists, "user_id", "left"))
     zero = F.lit(0).cast("bigint")
     return out.select(

@@ -91,10 +91,12 @@ def artist_popularity(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
     plays, tracks = st.clean_plays(), st.clean_tracks()
     per_artist = popularity.tag_popularity(plays, tracks, col="artists", tag="artist_id")
     top = global_top_k(per_artist, [F.col("plays").desc(), F.col("artist_id").asc()], k)
+    # Only plays of the winners' tracks are read for listeners: tracks are matched to the k
+    # winning artists first (a broadcast of k ids), then the plays are joined to them.
     winners = F.broadcast(top.select("artist_id"))
-    pairs = plays.select("user_id", "item_id").distinct()
-    listeners = (cleaning.explode_tags(pairs, tracks, col="artists", tag="artist_id")
-                 .join(winners, "artist_id", "left_semi")
+    winner_tracks = (tracks.select("item_id", F.explode(F.array_distinct("artists")).alias("artist_id"))
+                     .join(winners, "artist_id", "left_semi"))
+    listeners = (plays.select("user_id", "item_id").join(winner_tracks, "item_id")
                  .groupBy("artist_id").agg(F.count_distinct("user_id").alias("listeners")))
     named = popularity.attach_names(top, st.raw("catalog_names"), "artist", "artist_id")
     return (named.join(listeners, "artist_id", "left")
