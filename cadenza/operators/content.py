@@ -78,9 +78,10 @@ def signature_neighbors(table: DataFrame, rows: DataFrame, k: int = 100, depth:
     """Top-k item neighbours of every signature: (sig, neighbor_id, sim, rank).
 
     ``sim`` is the unnormalised BM25 dot product rounded to 9 places; ties go to the
-    lower item id; the query's own items are eligible.
+    lower item id; the query's own items are eligible. The search starts at ``depth``
+    signatures per genre list (default 4k) and deepens fourfold for unproven queries.
     """
-    depth = depth or k
+    depth = depth or 4 * k
     lists = rows.select(tag, "sig", F.abs("weight").alias("a"))
     n_per_tag = lists.groupBy(tag).agg(F.count(F.lit(1)).alias("_cnt"))
     pending = table.select("sig")
