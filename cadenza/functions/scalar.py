@@ -39,18 +39,3 @@ def ewma_horizon(span: int, tolerance: float = 1e-18) -> int:
     """Rows after which a weight falls below ``tolerance``; older rows cannot change
     a double-precision result."""
     return int(math.ceil(math.log(tolerance) / math.log(ewma_decay(span)))) + 1
-
-
-def horner_ewma(values: Column, span: int) -> Column:
-    """Adjusted EWMA of an array ordered oldest to newest: sum d^a x / sum d^a, a = age.
-
-    Evaluated by Horner's rule, so no power of d is formed and nothing overflows.
-    """
-    d = F.lit(ewma_decay(span))
-    acc = F.aggregate(
-        values,
-        F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den")),
-        lambda a, x: F.struct((a["num"] * d + x.cast("double")).alias("num"),
-                              (a["den"] * d + F.lit(1.0)).alias("den")),
-    )
-    return acc["num"] / acc["den"]

@@ -59,12 +59,43 @@ def trend_series(daily: DataFrame, rows: int = 7, spans=(3, 7)) -> DataFrame:
     out = daily.withColumn("moving_avg_7d", F.avg(x).over(w.rowsBetween(-(rows - 1), 0)))
     out = out.withColumn("velocity", scalar.velocity(x, F.col("moving_avg_7d")))
     out = out.withColumn("absolute_growth", F.coalesce(x - F.lag(x, rows).over(w), F.lit(0)).cast("bigint"))
-    for s in spans:
-        frame = w.rowsBetween(-(scalar.ewma_horizon(s) - 1), 0)
-        out = out.withColumn(f"ewma_{s}", scalar.horner_ewma(F.collect_list(x).over(frame), s))
+    out = ewma_columns(out, "item_id", "day", "plays", spans)
     return out.withColumn("momentum", scalar.momentum(F.col(f"ewma_{spans[0]}"), F.col(f"ewma_{spans[1]}")))
 
 
+def ewma_columns(df: DataFrame, key: str, order: str, value: str, spans=(3, 7),
+                 block: int = 256) -> DataFrame:
+    """Add ``ewma_<span>`` = sum d^a x / sum d^a over this and all earlier rows of the key
+    (a = age in rows), with running window sums only: O(rows), no collected frames.
+
+    Rows are numbered in blocks (at least ``block`` rows, and never fewer than the rows
+    after which a weight falls below 1e-18). Inside a block the sums are taken with weights
+    d^-offset, which stay finite, and scaled back by d^offset; the value at the end of the
+    previous block is carried in with weight d^(offset+1). Blocks further back weigh less
+    than 1e-18 relative, beneath double precision.
+    """
+    w = Window.partitionBy(key).orderBy(order)
+    out = df.withColumn("_rn", (F.row_number().over(w) - 1).cast("long"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    x = F.col(value).cast("double")
+    for s in spans:
+        size = max(block, scalar.ewma_horizon(s))
+        d = F.lit(scalar.ewma_decay(s))
+        out = out.withColumn("_blk", F.floor(F.col("_rn") / size)).withColumn(
+            "_off", F.col("_rn") - F.col("_blk") * size)
+        off = F.col("_off").cast("double")
+        in_block = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        out = (out.withColumn("_n", F.pow(d, off) * F.sum(x * F.pow(d, -off)).over(in_block))
+               .withColumn("_d", F.pow(d, off) * F.sum(F.pow(d, -off)).over(in_block)))
+        end = F.col("_off") == F.lit(size - 1)
+        carry_n = F.coalesce(F.last(F.when(end, F.col("_n")), ignorenulls=True).over(before), F.lit(0.0))
+        carry_d = F.coalesce(F.last(F.when(end, F.col("_d")), ignorenulls=True).over(before), F.lit(0.0))
+        lift = F.pow(d, off + 1)
+        out = (out.withColumn(f"ewma_{s}", (F.col("_n") + lift * carry_n) / (F.col("_d") + lift * carry_d))
+               .drop("_n", "_d", "_blk", "_off"))
+    return out.drop("_rn")
+
+
 def latest_trends(daily: DataFrame, rows: int = 7, spans=(3, 7)) -> DataFrame:
     """The trend indicators read on each item's own last day, exactly, in one group-by.
 

@@ -221,3 +221,14 @@ def test_factor_top_k_matches_brute_force(spark):
         order = sorted((c for c in range(n_items) if c not in exclude[u]), key=lambda c: (-scores[c], c))[:6]
         mine = [r.code for r in got.where(F.col("qid") == u).orderBy("rank").collect()]
         assert mine == order
+
+
+def test_ewma_matches_the_all_rows_formula_across_blocks(spark):
+    rng = np.random.default_rng(5)
+    xs = rng.integers(0, 50, size=200).astype(float)
+    df = spark.createDataFrame([(1, i, float(v)) for i, v in enumerate(xs)], "k int, t int, v double")
+    got = [r.ewma_3 for r in features.ewma_columns(df, "k", "t", "v", spans=(3,), block=8).orderBy("t").collect()]
+    d = 0.5
+    for n in range(len(xs)):
+        wts = d ** np.arange(n, -1, -1)
+        assert got[n] == pytest.approx(float((wts * xs[:n + 1]).sum() / wts.sum()), rel=1e-12)
