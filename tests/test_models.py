@@ -64,3 +64,59 @@ def test_ranker_probabilities_loss_and_reload(spark, small, tmp_path):
         "user_id", "item_id", F.col("probability").alias("p2"))
     worst = scored.join(again, ["user_id", "item_id"]).agg(F.max(F.abs(F.col("probability") - F.col("p2")))).first()[0]
     assert worst == 0.0
+
+
+def _planted_tables(folder: str) -> None:
+    """Made-up catalogue and play log for the test: 200 users and 200 tracks in four taste
+    groups; each user plays 30 distinct tracks, 27 from their own group, dated so that 20
+    fall in training, 5 in the label period and 5 in the holdout."""
+    import datetime as dt
+
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    rng = np.random.default_rng(42)
+    os.makedirs(folder, exist_ok=True)
+    tracks = pa.table({
+        "track_id": pa.array(range(1, 201), pa.int64()),
+        "albums": pa.array([[1000 + t] for t in range(1, 201)], pa.list_(pa.int64())),
+        "artists": pa.array([[2000 + t % 40] for t in range(1, 201)], pa.list_(pa.int64())),
+        "genres": pa.array([[1 + (t - 1) // 50] for t in range(1, 201)], pa.list_(pa.int64())),
+    })
+    pq.write_table(tracks, os.path.join(folder, "tracks.parquet"))
+    days = ([dt.datetime(2022, 11, 1) + dt.timedelta(days=i) for i in range(20)]
+            + [dt.datetime(2022, 12, 17) + dt.timedelta(days=i) for i in range(5)]
+            + [dt.datetime(2022, 12, 24) + dt.timedelta(days=i) for i in range(5)])
+    users, items, seqs, times = [], [], [], []
+    for u in range(1, 201):
+        group = (u - 1) % 4
+        own = rng.choice(np.arange(1 + 50 * group, 51 + 50 * group), 27, replace=False)
+        other = rng.choice([t for t in range(1, 201) if (t - 1) // 50 != group], 3, replace=False)
+        picks = rng.permutation(np.concatenate([own, other]))
+        for i, (item, when) in enumerate(zip(picks, days)):
+            users.append(u)
+            items.append(int(item))
+            seqs.append(i + 1)
+            times.append(when)
+    plays = pa.table({
+        "user_id": pa.array(users, pa.int64()), "track_id": pa.array(items, pa.int64()),
+        "track_seq": pa.array(seqs, pa.int32()), "started_at": pa.array(times, pa.timestamp("us")),
+        "__index_level_0__": pa.array(range(len(users)), pa.int64()),
+    })
+    pq.write_table(plays, os.path.join(folder, "interactions.parquet"))
+
+
+def test_als_beats_popularity_on_planted_tastes(spark, tmp_path):
+    from cadenza.operators import topk
+    from cadenza.plans.evaluation import evaluate_lists, popularity_baseline_metrics
+
+    folder = str(tmp_path / "planted")
+    _planted_tables(folder)
+    st = stages_for(spark, folder)
+    als = topk.rank_per_group(factors.als_personal_candidates(spark, folder), "user_id",
+                              [F.col("score").desc(), F.col("item_id").asc()], k=10)
+    als_metrics = {r.mode: r for r in evaluate_lists(st, als).collect()}
+    popular = {r.mode: r for r in popularity_baseline_metrics(spark, folder).collect()}
+    assert als_metrics["default"].precision_at_10 > popular["default"].precision_at_10
+    assert als_metrics["default"].novelty_at_10 == 1.0

@@ -232,3 +232,15 @@ def test_ewma_matches_the_all_rows_formula_across_blocks(spark):
     for n in range(len(xs)):
         wts = d ** np.arange(n, -1, -1)
         assert got[n] == pytest.approx(float((wts * xs[:n + 1]).sum() / wts.sum()), rel=1e-12)
+
+
+def test_density_matches_a_direct_kernel_sum(spark):
+    counts = [1, 2, 2, 3, 5, 8, 13, 21, 34, 55, 89]
+    per_user = spark.createDataFrame([(i, c) for i, c in enumerate(counts)], "user_id bigint, plays bigint")
+    got = profile.activity_density(per_user, points=50).orderBy("point").collect()
+    x = np.log10(np.array(counts, dtype=float))
+    h = x.std(ddof=1) * len(x) ** -0.2
+    grid = np.linspace(x.min() - 3 * h, x.max() + 3 * h, 50)
+    want = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(1) / (len(x) * h * np.sqrt(2 * np.pi))
+    assert [r.log10_plays for r in got] == pytest.approx(grid.tolist(), abs=1e-9)
+    assert [r.density for r in got] == pytest.approx(want.tolist(), rel=1e-9)
