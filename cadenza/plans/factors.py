@@ -3,8 +3,6 @@ item-to-item neighbours by factor cosine."""
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from cadenza.operators import factors
 from cadenza.plans.features import user_item_counts
 from cadenza.plans.stages import stages_for
 from cadenza.sources import schemas
-from cadenza.sources.tables import conform, write_scores
+from cadenza.sources.tables import conform
 
 RANK = 32
 ITERATIONS = 10

@@ -7,7 +7,6 @@ import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cadenza.plans.catalogue import top_popular_tracks
 from cadenza.plans.stages import stages_for

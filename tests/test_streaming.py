@@ -6,9 +6,7 @@ from __future__ import annotations
 import os
 import posixpath
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from cadenza.operators import lists
 from cadenza.plans.streams import live_play_stream
