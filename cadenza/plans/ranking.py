@@ -107,6 +107,13 @@ def rerank_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stage("recommendations", build)
 
 
+def als_candidate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics at 10 of the ALS candidate lists alone (top 10 by predicted preference)."""
+    st = stages_for(spark, data_dir)
+    als = ranking.rerank(als_personal_candidates(spark, data_dir).withColumnRenamed("score", "cb_score"), 10)
+    return evaluate_lists(st, als.select("user_id", "item_id", "rank"))
+
+
 def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, coverage and novelty at 10 of the popular, ALS and re-ranked
     lists on holdout users, both counting modes."""
