@@ -41,8 +41,7 @@ def clean_play_log(interactions: DataFrame, clean_tracks: DataFrame) -> DataFram
     The semi join runs before the deduplication so the shuffle carries fewer rows.
     """
     plays = interactions.where(F.col("track_id").isNotNull())
-    plays = plays.join(clean_tracks.select(F.col("item_id").alias("track_id")),
-                       "track_id", "left_semi")
+    plays = keep_known_items(plays, clean_tracks, key="track_id")
     return normalize_columns(dedup_plays(plays))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import scalar
 from cadenza.operators.cleaning import explode_tags
+from cadenza.operators.split import distinct_pairs
 from cadenza.operators.topk import rank_per_group
 
 
@@ -191,7 +192,7 @@ def pivot_top_tags(top: DataFrame, n: int = 3, tag: str = "genre_id",
 
 def user_unique_artists(history: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct artists over each user's distinct items; 0 when none is credited."""
-    pairs = history.select("user_id", "item_id").distinct()
+    pairs = distinct_pairs(history)
     artists = (explode_tags(pairs, items, col="artists", tag="artist_id")
                .groupBy("user_id").agg(F.count_distinct("artist_id").alias("_a")))
     users = history.select("user_id").distinct()

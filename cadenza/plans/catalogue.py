@@ -195,8 +195,8 @@ def catalogue_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     untagged = F.col("genres").isNull() | (F.size("genres") == 0)
     named_tracks = names.where((F.col("type") == "track") & _named(F.col("name"))).select(
         F.col("id").alias("track_id"))
-    orphans = (distinct_plays.where(F.col("track_id").isNotNull())
-               .join(tracks.select("track_id"), "track_id", "left_anti"))
+    orphans = cleaning.orphan_events(distinct_plays.where(F.col("track_id").isNotNull()), tracks,
+                                     key="track_id", items_key="track_id")
     figures = {
         "tracks": tracks.select(F.count(F.lit(1))),
         "untagged_tracks": tracks.select(F.count_if(untagged)),

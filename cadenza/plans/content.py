@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import content, features, ranking
 from cadenza.plans.evaluation import evaluate_lists
 from cadenza.plans.stages import stages_for
+from cadenza.sources import schemas
 
 NEIGHBOURS = 100
 CANDIDATES = 30
@@ -61,7 +62,7 @@ def content_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 CANDIDATES, key="sig")
         return recs.select("user_id", "item_id", "score", F.col("rank").cast("int").alias("rank"))
     out = st.stage("content_candidates", build)
-    st.stage("content_recs", lambda: out.select("user_id", "item_id", F.col("score").cast("float")))
+    st.stage("content_recs", lambda: out, schema=schemas.SCORES)
     return out
 
 

@@ -11,7 +11,6 @@ from cadenza.operators import factors
 from cadenza.plans.features import user_item_counts
 from cadenza.plans.stages import stages_for
 from cadenza.sources import schemas
-from cadenza.sources.tables import conform
 
 RANK = 32
 ITERATIONS = 10
@@ -70,9 +69,8 @@ def als_personal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
                                        PERSONAL, st.path("als_topk"))
         users = st.user_codes().select(F.col("code").cast("long").alias("qid"), F.col("id").alias("user_id"))
         items = st.item_codes().select(F.col("code").alias("code"), F.col("id").alias("item_id"))
-        return (top.join(users, "qid").join(items, "code")
-                .select("user_id", "item_id", F.col("score").cast("float").alias("score")))
-    return conform(st.stage("als_candidates", build), schemas.SCORES)
+        return top.join(users, "qid").join(items, "code").select("user_id", "item_id", "score")
+    return st.stage("als_candidates", build, schema=schemas.SCORES)
 
 
 def als_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +90,5 @@ def als_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
         ids = codes.select(F.col("code").cast("long").alias("qid"), F.col("id").alias("item_id"))
         nbs = codes.select(F.col("code"), F.col("id").alias("similar_item_id"))
         return (top.join(ids, "qid").join(nbs, "code")
-                .select("item_id", "similar_item_id", F.col("score").cast("float").alias("score"),
-                        F.col("rank").cast("int").alias("rank")))
-    return conform(st.stage("als_similar", build), schemas.NEIGHBOURS)
+                .select("item_id", "similar_item_id", "score", "rank"))
+    return st.stage("als_similar", build, schema=schemas.NEIGHBOURS)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import features
-from cadenza.plans.catalogue import genre_vocabulary
+from cadenza.operators import features, profile
 from cadenza.plans.stages import stages_for
 
 
@@ -67,7 +66,7 @@ def user_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_genre_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the catalogue's genres each user has played."""
-    vocab = genre_vocabulary(spark, data_dir).select(F.count(F.lit(1))).scalar()
+    vocab = profile.cardinality(stages_for(spark, data_dir).clean_tracks(), "genres")
     return features.user_tag_ratio(user_genre_counts(spark, data_dir), vocab)
 
 
@@ -85,7 +84,7 @@ def user_unique_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve per-user ranker features (written)."""
     st = stages_for(spark, data_dir)
-    vocab = genre_vocabulary(spark, data_dir).select(F.count(F.lit(1))).scalar()
+    vocab = profile.cardinality(stages_for(spark, data_dir).clean_tracks(), "genres")
     return st.stage("user_features", lambda: features.user_features(
         st.history(), st.clean_tracks(), st.history_max_time(), vocab))
 

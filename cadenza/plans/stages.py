@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import cleaning, split
-from cadenza.operators.dictionary import id_dictionary
+from cadenza.operators.dictionary import encode, id_dictionary
 from cadenza.session import shared_dir
-from cadenza.sources.tables import read_raw, write_table
+from cadenza.sources.tables import read_raw, write_scores, write_table
 
 HISTORY_CAP = 100
 MIN_TRAIN_PLAYS = 5
@@ -62,12 +62,16 @@ class Stages:
             return False
 
     def stage(self, name: str, build: Callable[[], DataFrame],
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``build()`` once as stage ``name`` and return the written table."""
+              partition_by: list[str] | None = None, schema=None) -> DataFrame:
+        """Write ``build()`` once as stage ``name`` (cast to ``schema`` when given, as
+        for the fixed (id, id, float) serving tables) and return the written table."""
         if name not in self._tables:
             path = self.path(name)
             if not self.committed(path):
-                write_table(build(), path, partition_by)
+                if schema is not None:
+                    write_scores(build(), path, schema)
+                else:
+                    write_table(build(), path, partition_by)
             self._tables[name] = self.spark.read.parquet(path)
         return self._tables[name]
 
@@ -123,13 +127,9 @@ class Stages:
             # keeps the semi join on at most 100 rows per user.
             capped = split.keep_active_users(split.cap_history(train, HISTORY_CAP), MIN_TRAIN_PLAYS,
                                              counted=train)
-            users = self.user_codes().select(F.col("id").alias("user_id"),
-                                             F.col("code").alias("user_code"))
-            items = self.item_codes().select(F.col("id").alias("item_id"),
-                                             F.col("code").alias("item_code"))
-            return (capped.join(users, "user_id").join(items, "item_id")
-                    .select("user_id", "item_id", "track_seq", "started_at",
-                            "user_code", "item_code"))
+            coded = encode(capped, self.user_codes(), "user_id", "user_code")
+            coded = encode(coded, self.item_codes(), "item_id", "item_code")
+            return coded.select("user_id", "item_id", "track_seq", "started_at", "user_code", "item_code")
         return self.stage("history", build)
 
     def history_max_time(self):
