@@ -21,12 +21,13 @@ TOP_POPULAR = 100
 def clean_catalog(spark: SparkSession, data_dir: str, publish_uri: str | None = None) -> DataFrame:
     """Tracks with at least one genre (``item_id`` plus the three lists as stored).
 
-    Writes the cleaned catalogue and play log as stage tables and publishes both under
-    ``publish_uri`` (any Hadoop URI) when given; the number of plays dropped as orphans
-    is reported by ``orphan_play_count``.
+    Writes the cleaned catalogue and play log as stage tables, writes a one-row report of
+    the plays dropped as orphans (``orphan_play_count``) beside them, and publishes both
+    tables under ``publish_uri`` (any Hadoop URI) when given.
     """
     st = stages_for(spark, data_dir)
     tracks, plays = st.clean_tracks(), st.clean_plays()
+    st.stage("clean_report", lambda: orphan_play_count(spark, data_dir))
     if publish_uri:
         publish_tables({"items": tracks, "events": plays}, publish_uri)
     return tracks
