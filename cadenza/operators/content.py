@@ -109,18 +109,18 @@ def signature_neighbors(table: DataFrame, rows: DataFrame, k: int = 100, depth:
         stats = cum.groupBy("sig").agg(
             F.max(F.when(F.col("_cum") - F.col("n_items") < k, F.col("_cum"))).alias("_reach"),
             F.min(F.when(F.col("_cum") - F.col("n_items") < k, F.col("sim"))).alias("_bar"))
-        verdict = bound.join(stats, "sig", "left").select(
+        settled = bound.join(stats, "sig", "left").select(
             "sig", "_bar",
             ((F.col("_open") == 0) | ((F.col("_reach") >= k) & (round9(F.col("theta")) < F.col("_bar"))))
             .alias("_ok"))
         if checkpoint:
-            verdict = verdict.checkpoint(eager=True)
-        ok = verdict.where("_ok").select("sig", "_bar")
+            settled = settled.checkpoint(eager=True)
+        ok = settled.where("_ok").select("sig", "_bar")
         winners = (cum.join(ok, "sig")
                    .where(F.col("_bar").isNull() | (F.col("sim") >= F.col("_bar")))
                    .select("sig", "sim", F.explode("first_ids").alias("neighbor_id")))
         done.append(rank_per_group(winners, "sig", [F.col("sim").desc(), F.col("neighbor_id").asc()], k=k))
-        pending = verdict.where(~F.col("_ok")).select("sig")
+        pending = settled.where(~F.col("_ok")).select("sig")
         if pending.isEmpty():
             break
         depth *= 4
