@@ -45,6 +45,8 @@ class Stages:
                                                  f"stages-{stage_key(data_dir)}")
         self._tables: dict[str, DataFrame] = {}
         self._objects: dict[str, object] = {}
+        # Stages build on each other, so one re-entrant lock serialises concurrent callers.
+        self._lock = threading.RLock()
 
     # -- plumbing -------------------------------------------------------------------
     def path(self, name: str) -> str:
@@ -65,15 +67,16 @@ class Stages:
               partition_by: list[str] | None = None, schema=None) -> DataFrame:
         """Write ``build()`` once as stage ``name`` (cast to ``schema`` when given, as
         for the fixed (id, id, float) serving tables) and return the written table."""
-        if name not in self._tables:
-            path = self.path(name)
-            if not self.committed(path):
-                if schema is not None:
-                    write_scores(build(), path, schema)
-                else:
-                    write_table(build(), path, partition_by)
-            self._tables[name] = self.spark.read.parquet(path)
-        return self._tables[name]
+        with self._lock:
+            if name not in self._tables:
+                path = self.path(name)
+                if not self.committed(path):
+                    if schema is not None:
+                        write_scores(build(), path, schema)
+                    else:
+                        write_table(build(), path, partition_by)
+                self._tables[name] = self.spark.read.parquet(path)
+            return self._tables[name]
 
     def mark_done(self, path: str) -> None:
         """Record that everything under ``path`` was written (for saved models)."""
@@ -85,9 +88,10 @@ class Stages:
 
     def memo(self, name: str, build: Callable[[], object]) -> object:
         """Memoise a non-table result (a fitted model, a summary) for this input."""
-        if name not in self._objects:
-            self._objects[name] = build()
-        return self._objects[name]
+        with self._lock:
+            if name not in self._objects:
+                self._objects[name] = build()
+            return self._objects[name]
 
     # -- cleaning -------------------------------------------------------------------
     def clean_tracks(self) -> DataFrame:
