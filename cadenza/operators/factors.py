@@ -138,6 +138,10 @@ def top_k_by_factors(queries: DataFrame, candidates: DataFrame, n_codes: int, ra
         bc = sc.broadcast(mat)
         broadcasts.append(bc)
         parts.append(q.mapInArrow(_chunk_topk(bc, lo, k, rank, normalize, exclude), _RESULT_SCHEMA))
+    if not parts:
+        empty = spark.createDataFrame([], _RESULT_SCHEMA).withColumn("rank", F.lit(1))
+        empty.write.mode("overwrite").parquet(out_path)
+        return spark.read.parquet(out_path)
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
