@@ -24,9 +24,10 @@ def time_split(plays: DataFrame, train_end: dt.datetime = TRAIN_END,
     (the ``otherwise`` branch), so the parts always partition the input.
     """
     ts = F.col(col)
-    part = (F.when(ts < F.lit(train_end).cast("timestamp_ntz"), "train")
-            .when(ts < F.lit(labels_end).cast("timestamp_ntz"), "labels")
-            .otherwise("holdout"))
+    # Zone-less cutoffs parsed from text, so the session and machine time zones play no part.
+    first = F.lit(train_end.isoformat(sep=" ")).cast("timestamp_ntz")
+    second = F.lit(labels_end.isoformat(sep=" ")).cast("timestamp_ntz")
+    part = (F.when(ts < first, "train").when(ts < second, "labels").otherwise("holdout"))
     return plays.withColumn(out, part)
 
 

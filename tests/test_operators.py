@@ -31,7 +31,7 @@ def test_trailing_counts_include_the_lower_bound(spark):
     rows = [(1, d(x)) for x in ("2022-12-16", "2022-12-09", "2022-12-08", "2022-11-16", "2022-11-15")]
     rows.append((2, d("2022-11-15")))
     df = spark.createDataFrame(rows, "item_id bigint, started_at timestamp_ntz")
-    got = features.item_recent_counts(df, F.lit(d("2022-12-16")).cast("timestamp_ntz")).collect()
+    got = features.item_recent_counts(df, F.lit("2022-12-16 00:00:00").cast("timestamp_ntz")).collect()
     assert [(r.item_id, r.weekly_listenings, r.monthly_listenings) for r in got] == [(1, 2, 4)]
 
 
