@@ -137,7 +137,7 @@ def model_artifacts_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     base = posixpath.join(st.out_dir, "artifacts")
     checks = []
 
-    def table(name: str, df: DataFrame, keys: list[str]):
+    def table(name: str, df: DataFrame):
         path = posixpath.join(base, name)
         df.write.mode("overwrite").parquet(path)
         back = spark.read.parquet(path)
@@ -145,11 +145,11 @@ def model_artifacts_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         same = saved == loaded and df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty()
         checks.append((name, "table", saved, loaded, bool(same)))
 
-    table("user_codes", st.user_codes(), ["id"])
-    table("item_codes", st.item_codes(), ["id"])
-    table("genre_codes", st.genre_codes(), ["id"])
-    table("similar_items", als_similar_tracks(spark, data_dir), ["item_id", "rank"])
-    table("content_neighbors", content_neighbors(spark, data_dir), ["item_id", "rank"])
+    table("user_codes", st.user_codes())
+    table("item_codes", st.item_codes())
+    table("genre_codes", st.genre_codes())
+    table("similar_items", als_similar_tracks(spark, data_dir))
+    table("content_neighbors", content_neighbors(spark, data_dir))
 
     als = als_model(spark, data_dir)
     path = posixpath.join(base, "als")
