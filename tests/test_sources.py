@@ -60,3 +60,14 @@ def test_publish_tables_writes_each_table(spark):
     written = publish_tables({"one": df, "two": df}, target)
     assert set(written) == {"one", "two"}
     assert spark.read.parquet(written["two"]).collect() == df.collect()
+
+
+def test_names_blank_after_stripping_white_space_do_not_count(spark):
+    # Made-up names dictionary for the test: blanks of several kinds, a repeat, a null.
+    run = new_run_dir(spark, "test-names")
+    rows = [(1, "track", "Song"), (2, "track", " \t "), (3, "track", ""), (4, "track", None),
+            (5, "track", "\nB\n"), (5, "track", "\nB\n"), (6, "genre", "\t")]
+    spark.createDataFrame(rows, "id bigint, type string, name string").write.parquet(
+        posixpath.join(run, "catalog_names.parquet"))
+    got = {r.type: (r.rows, r.ids, r.named) for r in catalogue.catalog_type_counts(spark, run).collect()}
+    assert got == {"track": (6, 5, 2), "genre": (1, 1, 0)}
