@@ -198,18 +198,22 @@ def catalogue_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("track_id"))
     orphans = cleaning.orphan_events(distinct_plays.where(F.col("track_id").isNotNull()), tracks,
                                      key="track_id", items_key="track_id")
-    figures = {
-        "tracks": tracks.select(F.count(F.lit(1))),
-        "untagged_tracks": tracks.select(F.count_if(untagged)),
-        "plays": plays.select(F.count(F.lit(1))),
-        "repeated_plays": plays.select(F.count(F.lit(1)) - F.count_distinct("user_id", "track_seq")),
-        "null_track_plays": plays.select(F.count_if(F.col("track_id").isNull())),
-        "null_time_plays": plays.select(F.count_if(F.col("started_at").isNull())),
-        "orphan_plays": orphans.select(F.count(F.lit(1))),
-        "unnamed_tracks": tracks.join(named_tracks, "track_id", "left_anti").select(F.count(F.lit(1))),
-        "repeated_names": names.select(F.count(F.lit(1)) - F.count_distinct("id", "type")),
-    }
-    return spark.range(1).select(*[df.scalar().cast("bigint").alias(k) for k, df in figures.items()])
+    # One aggregate per table; each figure is then a field of a one-row scalar subquery.
+    t = tracks.agg(F.count(F.lit(1)).alias("tracks"), F.count_if(untagged).alias("untagged_tracks"))
+    p = plays.agg(F.count(F.lit(1)).alias("plays"),
+                  (F.count(F.lit(1)) - F.count_distinct("user_id", "track_seq")).alias("repeated_plays"),
+                  F.count_if(F.col("track_id").isNull()).alias("null_track_plays"),
+                  F.count_if(F.col("started_at").isNull()).alias("null_time_plays"))
+    n = names.agg((F.count(F.lit(1)) - F.count_distinct("id", "type")).alias("repeated_names"))
+    o = orphans.agg(F.count(F.lit(1)).alias("orphan_plays"))
+    u = tracks.join(named_tracks, "track_id", "left_anti").agg(F.count(F.lit(1)).alias("unnamed_tracks"))
+    whole = {"t": t.select(F.struct("*")).scalar(), "p": p.select(F.struct("*")).scalar(),
+             "n": n.select(F.struct("*")).scalar(), "o": o.select(F.struct("*")).scalar(),
+             "u": u.select(F.struct("*")).scalar()}
+    order = [("tracks", "t"), ("untagged_tracks", "t"), ("plays", "p"), ("repeated_plays", "p"),
+             ("null_track_plays", "p"), ("null_time_plays", "p"), ("orphan_plays", "o"),
+             ("unnamed_tracks", "u"), ("repeated_names", "n")]
+    return spark.range(1).select(*[whole[src][name].cast("bigint").alias(name) for name, src in order])
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
