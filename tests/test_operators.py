@@ -244,3 +244,30 @@ def test_density_matches_a_direct_kernel_sum(spark):
     want = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(1) / (len(x) * h * np.sqrt(2 * np.pi))
     assert [r.log10_plays for r in got] == pytest.approx(grid.tolist(), abs=1e-9)
     assert [r.density for r in got] == pytest.approx(want.tolist(), rel=1e-9)
+
+
+def test_blend_matches_the_rule_on_random_lists(spark):
+    rng = np.random.default_rng(17)
+    on_rows, off_rows, expected = [], [], {}
+    for req in range(60):
+        k = int(rng.integers(1, 9))
+        online = [int(x) for x in rng.choice(15, int(rng.integers(0, 10)), replace=False)]
+        offline = [int(x) for x in rng.choice(15, int(rng.integers(0, 10)), replace=False)]
+        on_rows += [(req, k, r, i) for r, i in enumerate(online, 1)]
+        off_rows += [(req, k, r, i) for r, i in enumerate(offline, 1)]
+        a, b = online[:k], offline[:k]
+        m = min(len(a), len(b))
+        merged = [x for pair in zip(a[:m], b[:m]) for x in pair] + a[m:] + b[m:]
+        seen, out = set(), []
+        for x in merged:
+            if x not in seen:
+                seen.add(x)
+                out.append(x)
+        if out[:k]:
+            expected[req] = out[:k]
+    schema = "request_id bigint, k int, rank int, item_id bigint"
+    got = {}
+    for r in lists.blend_lists(spark.createDataFrame(on_rows, schema), spark.createDataFrame(off_rows, schema),
+                               "request_id", "k").orderBy("request_id", "rank").collect():
+        got.setdefault(r.request_id, []).append(r.item_id)
+    assert got == expected
