@@ -271,3 +271,38 @@ def test_blend_matches_the_rule_on_random_lists(spark):
                                "request_id", "k").orderBy("request_id", "rank").collect():
         got.setdefault(r.request_id, []).append(r.item_id)
     assert got == expected
+
+
+def test_online_lists_match_the_rule_on_random_plays(spark):
+    rng = np.random.default_rng(23)
+    neighbours = {}
+    sim_rows = []
+    for seed in range(1, 13):
+        items = [int(x) for x in rng.choice(np.arange(1, 30), int(rng.integers(1, 6)), replace=False)]
+        scores = sorted((float(s) for s in rng.choice([0.5, 0.6, 0.7, 0.8, 0.9, 1.0], len(items))), reverse=True)
+        neighbours[seed] = list(zip(items, scores))
+        sim_rows += [(seed, i, s, r) for r, (i, s) in enumerate(neighbours[seed], 1)]
+    play_rows, seq = [], 0
+    for user in range(1, 9):
+        for _ in range(int(rng.integers(1, 14))):
+            seq += 1
+            play_rows.append((seq, user, int(rng.integers(1, 15))))
+    k = 4
+    expected = {}
+    for user in range(1, 9):
+        recent = sorted([p for p in play_rows if p[1] == user], key=lambda p: -p[0])[:k]
+        best = {}
+        for s, _, seed in recent:
+            for nrank, (item, score) in enumerate(neighbours.get(seed, [])[:k], 1):
+                key = (-score, -s, nrank)
+                if item not in best or key < best[item]:
+                    best[item] = key
+        ranked = sorted(best, key=lambda i: (best[i], i))[:k]
+        if ranked:
+            expected[user] = ranked
+    similar = spark.createDataFrame(sim_rows, "item_id bigint, similar_item_id bigint, score float, rank int")
+    plays = spark.createDataFrame(play_rows, "seq bigint, user_id bigint, item_id bigint")
+    got = {}
+    for r in lists.online_lists(lists.recent_events(plays, k, None), similar, k).orderBy("user_id", "rank").collect():
+        got.setdefault(r.user_id, []).append(r.item_id)
+    assert got == expected
