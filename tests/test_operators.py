@@ -306,3 +306,36 @@ def test_online_lists_match_the_rule_on_random_plays(spark):
     for r in lists.online_lists(lists.recent_events(plays, k, None), similar, k).orderBy("user_id", "rank").collect():
         got.setdefault(r.user_id, []).append(r.item_id)
     assert got == expected
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+def test_metrics_match_direct_computation_on_random_data(spark, distinct):
+    rng = np.random.default_rng(31)
+    k, catalogue = 3, 40
+    recs = [(u, int(i), r) for u in range(12)
+            for r, i in enumerate(rng.choice(20, int(rng.integers(0, 5)), replace=False), 1)]
+    truth = [(int(u), int(i)) for u, i in zip(rng.integers(0, 14, 60), rng.integers(0, 20, 60))]
+    history = [(int(u), int(i)) for u, i in zip(rng.integers(0, 12, 50), rng.integers(0, 20, 50))]
+    top = [(u, i) for u, i, r in recs if r <= k and any(t[0] == u for t in truth)]
+
+    def count(rows, pair):
+        n = rows.count(pair)
+        return min(n, 1) if distinct else n
+    users = sorted({u for u, _ in top})
+    precision, recall = [], []
+    for u in users:
+        mine = [p for p in top if p[0] == u]
+        hits = sum(count(truth, p) for p in mine)
+        relevant = len({i for v, i in truth if v == u})
+        precision.append(hits / len(mine))
+        recall.append(hits / min(relevant, k))
+    matched = sum(count(history, p) for p in top)
+    joined = sum(max(count(history, p), 1) for p in top)
+    want = (np.mean(precision), np.mean(recall), len({i for _, i in top}) / catalogue, 1 - matched / joined)
+    df = lambda rows, schema: spark.createDataFrame(rows, schema)
+    row = metrics.evaluate(df(recs, "user_id bigint, item_id bigint, rank int"),
+                           df(truth, "user_id bigint, item_id bigint"),
+                           df(history, "user_id bigint, item_id bigint"),
+                           F.lit(catalogue), k=k, distinct=distinct).first()
+    assert (row.precision_at_3, row.recall_at_3, row.coverage_at_3, row.novelty_at_3) == pytest.approx(want)
+    assert row.users == len(users)
