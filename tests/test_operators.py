@@ -339,3 +339,24 @@ def test_metrics_match_direct_computation_on_random_data(spark, distinct):
                            F.lit(catalogue), k=k, distinct=distinct).first()
     assert (row.precision_at_3, row.recall_at_3, row.coverage_at_3, row.novelty_at_3) == pytest.approx(want)
     assert row.users == len(users)
+
+
+def test_offline_lists_match_the_rule_on_random_requests(spark):
+    rng = np.random.default_rng(41)
+    personal = {u: [int(x) for x in rng.choice(50, int(rng.integers(1, 8)), replace=False)] for u in range(0, 10, 2)}
+    popular = list(range(100, 112))
+    requests = [(r, int(rng.integers(0, 12)), int(rng.integers(1, 10))) for r in range(40)]
+    expected = {}
+    for rid, user, k in requests:
+        source = "personal" if user in personal else "default"
+        items = (personal[user] if user in personal else popular)[:k]
+        expected[rid] = [(i, source) for i in items]
+    got = {}
+    out = lists.offline_lists(
+        spark.createDataFrame(requests, "request_id bigint, user_id bigint, k int"),
+        spark.createDataFrame([(u, i, r) for u, items in personal.items() for r, i in enumerate(items, 1)],
+                              "user_id bigint, item_id bigint, rank bigint"),
+        spark.createDataFrame([(i, r) for r, i in enumerate(popular, 1)], "item_id bigint, rank int"))
+    for r in out.orderBy("request_id", "rank").collect():
+        got.setdefault(r.request_id, []).append((r.item_id, r.source))
+    assert got == expected
