@@ -70,3 +70,17 @@ def explode_tags(df: DataFrame, items: DataFrame, col: str = "genres", tag: str
     joined = df.join(items.select(key, col), key)
     return (joined.select(*[c for c in df.columns], F.explode(tags).alias(tag))
             .where(F.col(tag).isNotNull()))
+
+
+def apply_updates(tracks: DataFrame, updates: DataFrame) -> DataFrame:
+    """The tagged catalogue after deliveries of complete entries.
+
+    A track's delivery with the highest ``update_id`` replaces its whole entry or adds it;
+    tracks left without a genre are dropped. ``change`` is 'added', 'replaced' or 'kept'.
+    """
+    entry = F.struct("albums", "artists", "genres")
+    latest = updates.groupBy("track_id").agg(F.max_by(entry, "update_id").alias("_new"))
+    both = tracks.select("track_id", entry.alias("_old")).join(latest, "track_id", "full")
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "kept").otherwise("replaced")
+    return (both.select(F.col("track_id").alias("item_id"), F.coalesce("_new", "_old").alias("_e"), change.alias("change"))
+            .where(F.size("_e.genres") > 0).select("item_id", "_e.albums", "_e.artists", "_e.genres", "change"))

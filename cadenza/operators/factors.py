@@ -48,7 +48,9 @@ def fit_als(counts: DataFrame, rank: int = 32, iterations: int = 10, reg: float
     mean_n = per_user.agg(F.avg("_n")).first()[0] or 1.0
     ratings = counts.select(F.col("user_code").alias("user"), F.col("item_code").alias("item"),
                             (F.col("plays") - F.lit(1.0) + F.lit(1e-6)).cast("float").alias("rating"))
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg / float(mean_n), implicitPrefs=True,
+    # One block per shuffle partition, so the fit spreads over the whole cluster.
+    blocks = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "10")))
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=iterations, regParam=reg / float(mean_n), implicitPrefs=True,
               alpha=1.0, seed=seed, userCol="user", itemCol="item", ratingCol="rating",
               checkpointInterval=checkpoint_interval, coldStartStrategy="nan")
     return als.fit(ratings)
@@ -105,6 +107,21 @@ def _chunk_topk(bc, lo: int, k: int, rank: int, normalize: bool, exclude: bool):
     return run
 
 
+def with_own_item(top: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Item neighbours in which each item is always among its own ``k``.
+
+    Items with equal factors tie at score 1, and a zero vector ties with everything, so the
+    item itself could fall out of a plain top k. It scores 1, or 0 if its vector is zero.
+    """
+    moved = F.exists(F.coalesce("features", F.array().cast("array<float>")), lambda x: x != 0)
+    own = queries.select("qid", F.col("qid").cast("int").alias("code"),
+                         F.when(moved, 1.0).otherwise(0.0).alias("score"))
+    both = top.where("code <> qid").select("qid", "code", "score").unionByName(own)
+    order = [F.col("score").desc(), F.col("code").asc()]
+    kept = rank_per_group(both, "qid", [(F.col("code") == F.col("qid")).desc(), *order], k=k)
+    return rank_per_group(kept.drop("rank"), "qid", order)
+
+
 def top_k_by_factors(queries: DataFrame, candidates: DataFrame, n_codes: int, rank: int, k: int,
                      out_path: str, normalize: bool = False,
                      chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:

@@ -44,6 +44,22 @@ def recent_events(plays: DataFrame, k: int | Column = DEFAULT_K,
             .where(F.col("pos") <= limit))
 
 
+def recent_for_requests(plays: DataFrame, wanted: DataFrame, salt_buckets: int = 64) -> DataFrame:
+    """For each (user_id, k) in ``wanted``, the user's k newest plays by ``seq`` (pos 1 = newest).
+
+    Plays of users who ask for nothing are dropped first. A hot user's plays are cut to the
+    largest k asked for within hash buckets before they meet in one task.
+    """
+    most = wanted.groupBy("user_id").agg(F.max("k").alias("_most"))
+    asked = plays.join(most, "user_id").withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(salt_buckets)))
+    newest = F.col("seq").desc()
+    cut = (asked.withColumn("_r", F.row_number().over(Window.partitionBy("user_id", "_salt").orderBy(newest)))
+           .where("_r <= _most"))
+    placed = (cut.withColumn("pos", F.row_number().over(Window.partitionBy("user_id").orderBy(newest)).cast("int"))
+              .where("pos <= _most").drop("_most", "_salt", "_r"))
+    return placed.join(wanted, "user_id").where("pos <= k")
+
+
 def online_lists(recent: DataFrame, similar: DataFrame, k: int = DEFAULT_K,
                  keys: tuple[str, ...] = ("user_id",), k_col: str | None = None) -> DataFrame:
     """Neighbours of each key's recent plays, best similarity first.

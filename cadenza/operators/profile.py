@@ -173,16 +173,12 @@ def approx_quantiles(per_user: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), accuracy:
         F.col("_p").cast("array<bigint>").alias("plays_at_q"))))
 
 
-def approx_distinct_per_key(df: DataFrame, key: str, value: str, rsd: float = 0.02,
-                            exact_below: int = 300, out: str = "estimate") -> DataFrame:
-    """Distinct ``value`` per ``key`` by HyperLogLog++, exact where the sketch is small.
+def approx_distinct_per_key(df: DataFrame, key: str, value: str, log_entries: int = 14,
+                            out: str = "estimate") -> DataFrame:
+    """Distinct ``value`` per ``key`` from one theta sketch each, merged across partitions.
 
-    Keys whose estimate is below ``exact_below`` are recounted exactly over their own
-    rows only (a semi join), so small counts are exact and large ones cost one sketch.
+    A sketch is exact up to 2 ** log_entries values and beyond that off by about one in the
+    square root of that number.
     """
-    est = df.groupBy(key).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(key)
-    exact = (df.join(small, key, "left_semi").groupBy(key)
-             .agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, key, "left")
-            .select(key, F.coalesce("_exact", "_est").cast("bigint").alias(out)))
+    sketch = F.theta_sketch_agg(value, log_entries)
+    return df.groupBy(key).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(out))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import cleaning, popularity, profile, split
 from cadenza.operators.topk import global_top_k
 from cadenza.plans.stages import stages_for
-from cadenza.sources.tables import publish_tables, table_path
+from cadenza.sources.tables import publish_tables, read_table, table_path
 
 TOP_POPULAR = 100
 
@@ -23,16 +23,33 @@ def clean_catalog(spark: SparkSession, data_dir: str, publish_uri: str | None =
 
     Writes the cleaned catalogue and play log as stage tables, writes a one-row report of
     the plays dropped as orphans (``orphan_play_count``) beside them, and publishes both
-    tables under ``publish_uri`` (any Hadoop URI) when given.
+    tables under ``publish_uri`` (any Hadoop URI), by default the session setting
+    ``spark.cadenza.publishUri`` or a folder beside the stage tables. A required column
+    missing from any of the three raw tables is an error.
     """
     st = stages_for(spark, data_dir)
+    st.raw("catalog_names")
     tracks, plays = st.clean_tracks(), st.clean_plays()
     st.stage("clean_report", lambda: orphan_play_count(spark, data_dir))
-    if publish_uri:
-        publish_tables({"items": tracks, "events": plays}, publish_uri)
+    prefix = publish_uri or spark.conf.get("spark.cadenza.publishUri", None) or st.path("published")
+    publish_tables({"items": tracks, "events": plays}, prefix)
     return tracks
 
 
+def apply_catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean catalogue after later deliveries, with what happened to each track; written."""
+    st = stages_for(spark, data_dir)
+    return st.stage("updated_catalogue", lambda: cleaning.apply_updates(
+        st.raw("tracks"), read_table(spark, table_path(data_dir, "catalog_updates"))))
+
+
+def genre_cold_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre, how many catalogue tracks nobody played in the training period."""
+    played = read_table(spark, table_path(data_dir, "interactions")).where(
+        F.col("started_at") < F.lit(split.TRAIN_END.isoformat(sep=" ")).cast("timestamp_ntz"))
+    return popularity.cold_tracks_by_tag(apply_catalog_updates(spark, data_dir), played)
+
+
 def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct plays of clean tracks, renamed; written as a stage table."""
     return stages_for(spark, data_dir).clean_plays()

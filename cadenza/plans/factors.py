@@ -85,8 +85,9 @@ def als_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
         codes = st.item_codes()
         queries = (codes.join(item_factors(spark, data_dir), "code", "left")
                    .select(F.col("code").cast("long").alias("qid"), "features"))
-        top = factors.top_k_by_factors(queries, item_factors(spark, data_dir), _n_items(st), RANK,
-                                       SIMILAR, st.path("similar_topk"), normalize=True)
+        found = factors.top_k_by_factors(queries, item_factors(spark, data_dir), _n_items(st), RANK,
+                                         SIMILAR, st.path("similar_topk"), normalize=True)
+        top = factors.with_own_item(found, queries, SIMILAR)
         ids = codes.select(F.col("code").cast("long").alias("qid"), F.col("id").alias("item_id"))
         nbs = codes.select(F.col("code"), F.col("id").alias("similar_item_id"))
         return (top.join(ids, "qid").join(nbs, "code")

@@ -33,11 +33,15 @@ def _sources(spark, data_dir, audience: DataFrame | None = None) -> dict[str, Da
 
 
 def ranker_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled, negatively sampled candidate pairs with both scores and all features."""
+    """Labelled, negatively sampled candidate pairs with both scores and all features.
+
+    Written in files of the advisory partition size: each boosting round is several Spark
+    jobs over them, so many small files would make the fit wait for tasks.
+    """
     st = stages_for(spark, data_dir)
     return st.stage("training_set", lambda: ranking.training_set(
         _sources(spark, data_dir), st.part("labels"),
-        user_feature_table(spark, data_dir), item_feature_table(spark, data_dir)))
+        user_feature_table(spark, data_dir), item_feature_table(spark, data_dir)).hint("rebalance"))
 
 
 def ranker(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> PipelineModel:
@@ -103,7 +107,7 @@ def rerank_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
             "user_id", "item_id", F.col("probability").alias("cb_score"))
         ranked = ranking.rerank(scored, FINAL_K).select(
             "user_id", "item_id", "cb_score", F.col("rank").cast("int").alias("rank"))
-        return ranked.repartition("user_id").sortWithinPartitions("user_id", "rank")
+        return ranked.repartitionByRange("user_id").sortWithinPartitions("user_id", "rank")
     return st.stage("recommendations", build)
 
 
@@ -114,6 +118,12 @@ def als_candidate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_lists(st, als.select("user_id", "item_id", "rank"))
 
 
+def reranked_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics at 10 of the final re-ranked lists, to follow ranking quality between runs."""
+    final = rerank_recommendations(spark, data_dir).where(F.col("rank") <= 10)
+    return evaluate_lists(stages_for(spark, data_dir), final.select("user_id", "item_id", "rank"))
+
+
 def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, coverage and novelty at 10 of the popular, ALS and re-ranked
     lists on holdout users, both counting modes."""

@@ -13,9 +13,6 @@ from cadenza.operators import lists
 from cadenza.plans.catalogue import top_popular_tracks
 from cadenza.plans.stages import stages_for
 
-MAX_REQUEST_K = 100
-
-
 def _live(st) -> DataFrame:
     return lists.dedup_live_plays(st.raw("live_plays"))
 
@@ -66,8 +63,7 @@ def blended_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stages_for(spark, data_dir)
     requests = _requests(st)
     wanted = requests.select("user_id", "k").distinct()
-    recent = (lists.recent_events(_live(st), MAX_REQUEST_K, capacity=None)
-              .join(wanted, "user_id").where(F.col("pos") <= F.col("k")))
+    recent = lists.recent_for_requests(_live(st), wanted)
     online = lists.online_lists(recent, st.raw("served_similar"), keys=("user_id", "k"), k_col="k")
     online_req = requests.join(online, ["user_id", "k"]).select("request_id", "k", "rank", "item_id")
     offline = lists.offline_lists(requests, st.raw("served_recs"), top_popular_tracks(spark, data_dir))

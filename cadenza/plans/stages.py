@@ -4,17 +4,18 @@ Each stage is written as Parquet under a folder of the shared checkpoint folder
 back. Later stages start from the written table, so lineage stays short, a lost executor
 only re-runs the current stage, and several reports reuse one cleaning and split.
 
-The folder is keyed by the input folder, the sizes and times of its files and the code
-version, and a stage is reused only when its write committed (``_SUCCESS``). A rerun of
-the job, in this session or a later one, skips the stages that are already complete.
+The folder is keyed by the location, size and time of every input file, as Spark lists
+them, and the code version. The key is worked out anew on each call, so changed input is
+never answered from old tables. A stage is reused only when its write committed
+(``_SUCCESS``); a rerun of the job, in this session or a later one, skips such stages.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import posixpath
 import threading
+from functools import lru_cache
 from pathlib import Path
 from typing import Callable
 
@@ -38,11 +39,10 @@ _LOCK = threading.Lock()
 class Stages:
     """Lazily built, written and memoised stage tables for one input folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, key: str):
         self.spark = spark
         self.data_dir = data_dir
-        self.out_dir = out_dir or posixpath.join(shared_dir(spark).rstrip("/"), "cadenza",
-                                                 f"stages-{stage_key(data_dir)}")
+        self.out_dir = posixpath.join(shared_dir(spark).rstrip("/"), "cadenza", f"stages-{key}")
         self._tables: dict[str, DataFrame] = {}
         self._objects: dict[str, object] = {}
         # Stages build on each other, so one re-entrant lock serialises concurrent callers.
@@ -141,6 +141,7 @@ class Stages:
         return self.history().select(F.max("started_at")).scalar()
 
 
+@lru_cache(maxsize=1)
 def _code_version() -> str:
     """Digest of this package's sources: stage tables of other code are not reused."""
     digest = hashlib.sha1()
@@ -151,23 +152,22 @@ def _code_version() -> str:
     return digest.hexdigest()
 
 
-def stage_key(data_dir: str) -> str:
-    """Key of an input folder: its location, its files' sizes and times, the code version."""
-    digest = hashlib.sha1(_code_version().encode())
-    digest.update(data_dir.encode())
-    if "://" not in data_dir and os.path.isdir(data_dir):
-        for entry in sorted(Path(data_dir).rglob("*")):
-            if entry.is_file():
-                info = entry.stat()
-                digest.update(f"{entry.relative_to(data_dir)}:{info.st_size}:{info.st_mtime_ns}".encode())
-    return digest.hexdigest()[:16]
+def stage_key(spark: SparkSession, data_dir: str) -> str:
+    """Key of an input folder: its location, its files' sizes and times, the code version.
+
+    Spark lists the files, so every kind of path is treated alike; no file is opened.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
+    state = files.agg(F.count(F.lit(1)), F.sum("h")).first()
+    return hashlib.sha1(f"{_code_version()} {data_dir} {state[0]} {state[1]}".encode()).hexdigest()[:16]
 
 
 def stages_for(spark: SparkSession, data_dir: str) -> Stages:
-    """The memoised stages of ``data_dir`` in this session."""
-    location = data_dir if "://" in data_dir else os.path.abspath(data_dir)
-    key = (spark.sparkContext.applicationId, location)
+    """The memoised stages of ``data_dir`` as its files are now."""
+    key = stage_key(spark, data_dir)
+    known = (spark.sparkContext.applicationId, key)
     with _LOCK:
-        if key not in _REGISTRY:
-            _REGISTRY[key] = Stages(spark, data_dir)
-        return _REGISTRY[key]
+        if known not in _REGISTRY:
+            _REGISTRY[known] = Stages(spark, data_dir, key)
+        return _REGISTRY[known]

@@ -31,9 +31,19 @@ def live_play_stream(spark: SparkSession, path: str, files_per_trigger: int | No
     return reader.parquet(path)
 
 
+def job_dir(spark: SparkSession, label: str) -> str:
+    """Where a streaming job keeps its table and checkpoint.
+
+    With ``spark.cadenza.streamDir`` set, a later call finds them there and goes on with the
+    files it has not read yet; otherwise each call starts afresh.
+    """
+    kept = spark.conf.get("spark.cadenza.streamDir", None)
+    return posixpath.join(kept, label) if kept else new_run_dir(spark, label)
+
+
 def recent_plays_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final per-user store of the 11 newest live plays after draining the stream."""
-    run = new_run_dir(spark, "recent-plays")
+    run = job_dir(spark, "recent-plays")
     out = recent_plays.run_recent_plays(
         spark, live_play_stream(spark, table_path(data_dir, "live_plays")),
         posixpath.join(run, "table"), posixpath.join(run, "checkpoint"))
@@ -43,7 +53,7 @@ def recent_plays_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_blended_lists_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final served table of blended lists (k = 10) after draining the live play stream."""
     st = stages_for(spark, data_dir)
-    run = new_run_dir(spark, "refresh-lists")
+    run = job_dir(spark, "refresh-lists")
     out = refresh.run_refresh(
         spark, live_play_stream(spark, table_path(data_dir, "live_plays")),
         st.raw("served_similar"), st.raw("served_recs"), top_popular_tracks(spark, data_dir),

@@ -22,7 +22,9 @@ def blended_for_users(recent: DataFrame, similar: DataFrame, personal: DataFrame
     online = lists.online_lists(plays, similar, k).withColumn("k", F.lit(k))
     users = recent.select("user_id").distinct().select(
         F.col("user_id").alias("request_id"), "user_id", F.lit(k).alias("k"))
-    offline = lists.offline_lists(users, personal, popular).withColumn("k", F.lit(k))
+    # Only the changed users' lists are read further, however many the snapshot holds.
+    own = personal.join(users.select("user_id"), "user_id", "left_semi")
+    offline = lists.offline_lists(users, own, popular).withColumn("k", F.lit(k))
     blended = lists.blend_lists(online.withColumnRenamed("user_id", "request_id"),
                                 offline.select("request_id", "k", "rank", "item_id"), "request_id", "k")
     return blended.select(F.col("request_id").alias("user_id"), "rank", "item_id")

@@ -12,7 +12,7 @@ import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "cadenza" / "plans" / "sql"
 TABLES = ("tracks", "catalog_names", "interactions", "live_plays", "rec_requests",
-          "served_recs", "served_similar")
+          "served_recs", "served_similar", "catalog_updates")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
