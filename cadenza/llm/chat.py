@@ -30,58 +30,73 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, ESCAPED, "$1$2$3")
 
 
-def thread_messages(rows: DataFrame) -> DataFrame:
-    """Messages of unbranched conversations: each row answers the one before it by ``turn``."""
+def thread_links(rows: DataFrame) -> DataFrame:
+    """Links of unbranched conversations, whose messages are numbered from 1 and answer the one before.
+
+    They follow from the number of rows alone, so no text is read for them.
+    """
+    sizes = rows.groupBy(F.col("conv_id").alias("tree_id")).count()
+    return (sizes.select("tree_id", F.explode(F.sequence(F.lit(1).cast("long"), "count")).alias("message_id"))
+            .select("tree_id", "message_id", F.when(F.col("message_id") > 1, F.col("message_id") - 1).alias("parent_id"),
+                    F.lit(0.0).alias("score")))
+
+
+def thread_texts(rows: DataFrame) -> DataFrame:
+    """Texts of unbranched conversations, numbered by ``turn``; rows of one turn by role, then text."""
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    number = F.row_number().over(order).cast("long")
-    return rows.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"),
-                       F.when(number > 1, number - 1).alias("parent_id"), F.lit(0.0).alias("score"), "role", "text")
+    return rows.select(F.col("conv_id").alias("tree_id"), F.row_number().over(order).cast("long").alias("message_id"),
+                       "role", "text")
 
 
-def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
+def reply_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     """(tree_id, leaf_id, rank, depth, message_id): the ``branches`` best root-to-leaf paths of each tree.
 
-    Paths rank by total score, then length, then smallest leaf id. A parent that does not
-    exist makes its message a root; messages that only answer each other in a circle have no
-    root and are on no path. (tree_id, message_id) must be unique.
+    ``links`` holds (tree_id, message_id, parent_id, score), each message once. Paths rank by
+    total score, then length, then smallest leaf id. A parent that does not exist makes its
+    message a root; messages that only answer each other in a circle have no root and are on
+    no path.
     """
-    known = messages.select("tree_id", "message_id")
-    links = messages.select("tree_id", "message_id", F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0))
-                            .alias("total"), F.lit(1).cast("long").alias("depth"))
-    parents = known.select("tree_id", F.col("message_id").alias("up"), F.lit(True).alias("_known"))
-    links = (links.join(parents, ["tree_id", "up"], "left")
-             .withColumn("up", F.when(F.col("_known"), F.col("up"))).drop("_known"))
-    reach = [materialise(links.select("tree_id", "message_id", "up", "total", "depth"), "reply-links")]
-    longest = 2 * (known.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0)
-    # After k joins a row covers 2**k messages; no path is longer than its tree.
-    while 2 ** (len(reach) - 1) < longest and not reach[-1].where("up is not null").isEmpty():
-        above = reach[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"),
-                                 F.col("total").alias("_total"), F.col("depth").alias("_depth"))
-        reach.append(materialise(reach[-1].join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("_up").alias("up"), (F.col("total") + F.coalesce("_total", F.lit(0.0)))
-            .alias("total"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")), "reply-links"))
-    rooted = reach[-1].where("up is null").drop("up")
-    answered = reach[0].where("up is not null").select("tree_id", F.col("up").alias("message_id")).distinct()
+    parents = links.select("tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("up"))
+    first = materialise(links.join(parents, ["tree_id", "parent_id"], "left").select(
+        "tree_id", "message_id", "up", F.coalesce("score", F.lit(0.0)).alias("total"),
+        F.lit(1).cast("long").alias("depth")), "reply-links")
+    longest = first.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
+    # After k joins a row covers 2**k messages, and no path is longer than its tree. Rows that
+    # have reached their root are done; only the others are joined and written again.
+    steps, rooted = [first.where("up is not null")], first.where("up is null")
+    while 2 ** (len(steps) - 1) < longest and not steps[-1].isEmpty():
+        above = rooted.union(steps[-1]).select(
+            "tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"),
+            F.col("depth").alias("_depth"))
+        reached = materialise(steps[-1].join(above, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("_up").alias("up"), (F.col("total") + F.col("_total")).alias("total"),
+            (F.col("depth") + F.col("_depth")).alias("depth")), "reply-links")
+        steps.append(reached.where("up is not null"))
+        rooted = rooted.union(reached.where("up is null"))
+    answered = first.where("up is not null").select("tree_id", F.col("up").alias("message_id")).distinct()
     best = Window.partitionBy("tree_id").orderBy(F.desc("total"), F.desc("depth"), "message_id")
     leaves = (rooted.join(answered, ["tree_id", "message_id"], "left_anti")
               .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches))
-    path = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "rank", "message_id")
-    for step in reversed(reach[:-1]):
-        higher = (path.join(step.select("tree_id", "message_id", "up"), ["tree_id", "message_id"])
-                  .where("up is not null").select("tree_id", "leaf_id", "rank", F.col("up").alias("message_id")))
-        path = path.union(higher)
-    return path.join(rooted.drop("total"), ["tree_id", "message_id"])
+    # Each step doubles the part of the paths that is known. What it adds is written, so that
+    # the plan grows by one table a step.
+    path = materialise(leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "rank", "message_id"), "reply-paths")
+    for step in reversed(steps):
+        higher = path.join(step.select("tree_id", "message_id", "up"), ["tree_id", "message_id"])
+        path = path.union(materialise(higher.select("tree_id", "leaf_id", "rank", F.col("up").alias("message_id")),
+                                      "reply-paths"))
+    return path.join(rooted.select("tree_id", "message_id", "depth"), ["tree_id", "message_id"])
 
 
-def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
+def format_conversations(links: DataFrame, texts: DataFrame, branches: int = 1) -> DataFrame:
     """(tree_id, leaf_id, rank, formatted, loss_spans) for each chosen path.
 
+    ``links`` is as in :func:`reply_paths`, ``texts`` holds (tree_id, message_id, role, text).
     ``loss_spans`` has (start, length), in code points of ``formatted``, of every assistant
-    text. A null role or text is empty. Control strings inside texts are escaped.
+    text. A null role or text is empty; messages without a tree are left out. Control strings
+    inside texts are escaped.
     """
-    stored = materialise(messages, "messages")
-    turns = reply_paths(stored, branches).join(
-        stored.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"),
+    turns = reply_paths(links, branches).join(
+        texts.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"),
                       escaped(F.coalesce("text", F.lit(""))).alias("body")), ["tree_id", "message_id"])
     head = F.concat(F.lit(START), F.replace(escaped(F.col("role")), F.lit("\n"), F.lit(ROLE_NEWLINE)), F.lit("\n"))
     whole = F.concat("head", "body", F.lit(END))
@@ -119,7 +134,7 @@ def loss_text(formatted: Column, spans: Column) -> Column:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format every conversation and return checksums of what the formatted text says."""
-    read = format_conversations(thread_messages(conversations)).select(
+    read = format_conversations(thread_links(conversations), thread_texts(conversations)).select(
         F.col("tree_id").alias("conv_id"), "formatted", parsed_turns(F.col("formatted")).alias("turns"),
         loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
