@@ -1,11 +1,11 @@
 """Implicit-feedback matrix factorisation and exact top-k over learned factors.
 
 Fitting is MLlib's distributed ALS. Scoring every user (or item) against every item is
-quadratic arithmetic, as in any exact method; it is spread over the query partitions.
-Candidate factors are shipped to tasks in chunks whose byte size is checked (at most
-``chunk_bytes`` each, any catalogue size takes several chunks), so no all-pairs table
-is ever formed: each task multiplies its query block by the chunk, masks excluded
-items, and emits only a top-k per query. A final per-query top-k merges the chunks.
+quadratic arithmetic, as in any exact method. Queries and candidates are cut into blocks of
+bounded size, and a shuffle brings each query block together with each candidate chunk. The
+two are multiplied, excluded items are masked, and only a top-k per query comes out, so no
+all-pairs table is ever formed and no factors pass through Spark's driver. A final
+per-query top-k merges the chunks.
 Ties are broken by the lower item code, which follows the item id order.
 """
 
@@ -28,6 +28,7 @@ from cadenza.operators.topk import rank_per_group
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_CHUNK_BYTES = 64 << 20
+QUERY_BLOCK = 8192
 _RESULT_SCHEMA = T.StructType([
     T.StructField("qid", T.LongType()),
     T.StructField("code", T.IntegerType()),
@@ -50,8 +51,8 @@ def fit_als(counts: DataFrame, rank: int = 32, iterations: int = 10, reg: float
                             (F.col("plays") - F.lit(1.0) + F.lit(1e-6)).cast("float").alias("rating"))
     # One block per shuffle partition, so the fit spreads over the whole cluster.
     blocks = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "10")))
-    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=iterations, regParam=reg / float(mean_n), implicitPrefs=True,
-              alpha=1.0, seed=seed, userCol="user", itemCol="item", ratingCol="rating",
+    als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=iterations,
+              regParam=reg / float(mean_n), implicitPrefs=True, alpha=1.0, seed=seed, userCol="user", itemCol="item", ratingCol="rating",
               checkpointInterval=checkpoint_interval, coldStartStrategy="nan")
     return als.fit(ratings)
 
@@ -69,41 +70,44 @@ def _select_top(S: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return np.nonzero(take)
 
 
-def _chunk_topk(bc, lo: int, k: int, rank: int, normalize: bool, exclude: bool):
-    """mapInArrow body: score a partition of queries against one broadcast chunk."""
-    def run(batches):
-        mat = bc.value
-        m = mat.shape[0]
-        rows_per_block = max(1, min(256, (1 << 22) // max(m, 1)))
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            qid = batch.column("qid").to_numpy(zero_copy_only=False)
-            flat = batch.column("features").flatten().to_numpy(zero_copy_only=False)
-            Q = np.asarray(flat, dtype=np.float64).reshape(n, rank)
-            if normalize:
-                norms = np.linalg.norm(Q, axis=1)
-                Q = np.divide(Q, norms[:, None], out=np.zeros_like(Q), where=norms[:, None] > 0)
-            if exclude:
-                ex = batch.column("exclude")
-                lengths = ex.value_lengths().to_numpy(zero_copy_only=False)
-                lengths = np.nan_to_num(lengths.astype(np.float64)).astype(np.int64)
-                ex_rows = np.repeat(np.arange(n), lengths)
-                ex_cols = np.asarray(ex.flatten().to_numpy(zero_copy_only=False), dtype=np.int64) - lo
-                keep = (ex_cols >= 0) & (ex_cols < m)
-                ex_rows, ex_cols = ex_rows[keep], ex_cols[keep]
-            for s in range(0, n, rows_per_block):
-                e = min(n, s + rows_per_block)
-                S = np.round(Q[s:e] @ mat.T, 9)
-                if exclude:
-                    sel = (ex_rows >= s) & (ex_rows < e)
-                    S[ex_rows[sel] - s, ex_cols[sel]] = -np.inf
-                r, c = _select_top(S, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(qid[s:e][r], pa.int64()), pa.array((c + lo).astype(np.int32), pa.int32()),
-                     pa.array(S[r, c], pa.float64())],
-                    schema=pa.schema([("qid", pa.int64()), ("code", pa.int32()), ("score", pa.float64())]))
+def _matrix(features: pa.ChunkedArray, rank: int, normalize: bool) -> np.ndarray:
+    """Feature lists as rows of a matrix, scaled to length 1 (or left at zero) if asked."""
+    flat = features.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    rows = np.asarray(flat, dtype=np.float64).reshape(len(features), rank)
+    if normalize:
+        norms = np.linalg.norm(rows, axis=1)[:, None]
+        rows = np.divide(rows, norms, out=np.zeros_like(rows), where=norms > 0)
+    return rows
+
+
+def _block_topk(n_codes: int, per_chunk: int, k: int, rank: int, normalize: bool):
+    """Cogroup body: the top k of one candidate chunk for each query of one block."""
+    result = pa.schema([("qid", pa.int64()), ("code", pa.int32()), ("score", pa.float64())])
+
+    def run(key, queries, candidates):
+        lo = key[0].as_py() * per_chunk
+        m, n = min(per_chunk, n_codes - lo), queries.num_rows
+        if n == 0:
+            return result.empty_table()
+        mat = np.zeros((m, rank))
+        if candidates.num_rows:
+            mat[candidates["code"].to_numpy() - lo] = _matrix(candidates["features"], rank, normalize)
+        Q, qid = _matrix(queries["features"], rank, normalize), queries["qid"].to_numpy()
+        skip = queries["exclude"].combine_chunks()
+        skip_rows = np.repeat(np.arange(n), skip.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        skip_cols = skip.flatten().to_numpy(zero_copy_only=False).astype(np.int64) - lo
+        inside = (skip_cols >= 0) & (skip_cols < m)
+        skip_rows, skip_cols = skip_rows[inside], skip_cols[inside]
+        step = max(1, min(256, (1 << 22) // m))     # at most 4 million scores at a time
+        found = []
+        for s in range(0, n, step):
+            S = np.round(Q[s:s + step] @ mat.T, 9)
+            here = slice(*np.searchsorted(skip_rows, [s, s + step]))
+            S[skip_rows[here] - s, skip_cols[here]] = -np.inf
+            r, c = _select_top(S, k)
+            found.append((qid[s + r], c + lo, S[r, c]))
+        columns = (np.concatenate(part) for part in zip(*found))
+        return pa.table([pa.array(col, field.type) for col, field in zip(columns, result)], schema=result)
     return run
 
 
@@ -130,40 +134,27 @@ def top_k_by_factors(queries: DataFrame, candidates: DataFrame, n_codes: int, ra
     ``queries``: (qid, features[, exclude array<int> of candidate codes to skip]).
     ``candidates``: (code, features) with codes in [0, n_codes); a code without a row
     has a zero vector. The result (qid, code, score, rank) is written to ``out_path``
-    and read back, after which the broadcast chunks are released.
+    and read back.
     """
     spark = queries.sparkSession
-    sc = spark.sparkContext
     per_chunk = max(1, chunk_bytes // (rank * 8))
-    exclude = "exclude" in queries.columns
-    q = queries.select("qid", F.coalesce(F.col("features"), F.array_repeat(F.lit(0.0).cast("float"), rank))
-                       .alias("features"), *(["exclude"] if exclude else []))
-    parts, broadcasts = [], []
-    for lo in range(0, n_codes, per_chunk):
-        hi = min(n_codes, lo + per_chunk)
-        # Bounded by construction: at most ``per_chunk`` rows of ``rank`` floats.
-        chunk = candidates.where((F.col("code") >= lo) & (F.col("code") < hi)).select("code", "features").toArrow()
-        mat = np.zeros((hi - lo, rank), dtype=np.float64)
-        if chunk.num_rows:
-            codes = chunk.column("code").to_numpy() - lo
-            vals = np.asarray(chunk.column("features").combine_chunks().flatten().to_numpy(zero_copy_only=False),
-                              dtype=np.float64).reshape(chunk.num_rows, rank)
-            mat[codes] = vals
-        if normalize:
-            norms = np.linalg.norm(mat, axis=1)
-            mat = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
-        bc = sc.broadcast(mat)
-        broadcasts.append(bc)
-        parts.append(q.mapInArrow(_chunk_topk(bc, lo, k, rank, normalize, exclude), _RESULT_SCHEMA))
-    if not parts:
-        empty = spark.createDataFrame([], _RESULT_SCHEMA).withColumn("rank", F.lit(1))
-        empty.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    ranked = rank_per_group(merged, "qid", [F.col("score").desc(), F.col("code").asc()], k=k)
+    chunks, blocks = -(-n_codes // per_chunk), queries.count() // QUERY_BLOCK + 1
+    exclude = F.col("exclude") if "exclude" in queries.columns else F.array().cast("array<int>")
+
+    def each(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    if n_codes == 0:
+        found = spark.createDataFrame([], _RESULT_SCHEMA)
+    else:
+        left = queries.select(
+            "qid", F.coalesce("features", F.array_repeat(F.lit(0.0).cast("float"), rank)).alias("features"),
+            exclude.alias("exclude"), F.pmod(F.xxhash64("qid"), F.lit(blocks)).cast("int").alias("block"),
+            each(chunks).alias("chunk"))
+        right = candidates.select("code", "features", F.floor(F.col("code") / per_chunk).cast("int").alias("chunk"),
+                                  each(blocks).alias("block"))
+        found = left.groupBy("chunk", "block").cogroup(right.groupBy("chunk", "block")).applyInArrow(
+            _block_topk(n_codes, per_chunk, k, rank, normalize), _RESULT_SCHEMA)
+    ranked = rank_per_group(found, "qid", [F.col("score").desc(), F.col("code").asc()], k=k)
     ranked.write.mode("overwrite").parquet(out_path)
-    for bc in broadcasts:
-        bc.unpersist()
     return spark.read.parquet(out_path)
