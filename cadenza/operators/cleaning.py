@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -84,3 +84,26 @@ def apply_updates(tracks: DataFrame, updates: DataFrame) -> DataFrame:
     change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "kept").otherwise("replaced")
     return (both.select(F.col("track_id").alias("item_id"), F.coalesce("_new", "_old").alias("_e"), change.alias("change"))
             .where(F.size("_e.genres") > 0).select("item_id", "_e.albums", "_e.artists", "_e.genres", "change"))
+
+
+def append_live_plays(log: DataFrame, live: DataFrame, raw_log: DataFrame, tracks: DataFrame,
+                      block: int = 1 << 20) -> DataFrame:
+    """Clean plays followed by live plays of clean tracks, which continue each user's numbering.
+
+    ``live`` holds each delivery (``seq``) once. Positions count within blocks of ``seq`` values
+    first and are then shifted by the user's earlier blocks, so no task sorts more than
+    ``block`` plays of one user.
+    """
+    blocked = live.withColumn("_block", F.floor(F.col("seq") / block))
+    earlier = Window.partitionBy("user_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (blocked.groupBy("user_id", "_block").agg(F.count(F.lit(1)).alias("_n"))
+              .select("user_id", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_shift")))
+    last = raw_log.groupBy("user_id").agg(F.max("track_seq").alias("_last"))
+    inside = Window.partitionBy("user_id", "_block").orderBy("seq")
+    numbered = (blocked.withColumn("_pos", F.row_number().over(inside)).join(shifts, ["user_id", "_block"])
+                .join(tracks.select("item_id"), "item_id", "left_semi").join(last, "user_id", "left"))
+    added = numbered.select(
+        "user_id", "item_id", (F.coalesce("_last", F.lit(0)) + F.col("_shift") + F.col("_pos")).cast("int")
+        .alias("track_seq"), F.to_date("received_at").cast("timestamp_ntz").alias("started_at"),
+        F.lit("live").alias("source"))
+    return log.select("user_id", "item_id", "track_seq", "started_at", F.lit("log").alias("source")).unionByName(added)

@@ -166,3 +166,17 @@ def mark_hits(recs: DataFrame, events: DataFrame, out: str, distinct: bool = Fal
     counts = ev.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias(out))
     return recs.join(counts, ["user_id", "item_id"], "left").withColumn(
         out, F.coalesce(F.col(out), F.lit(0)).cast("bigint"))
+
+
+def uptake_by_position(lists: DataFrame, requests: DataFrame, plays: DataFrame) -> DataFrame:
+    """Per list source and rank: lists that reach the rank, and those whose track was played later.
+
+    A user's latest play of a track decides whether one came at or after the request, so plays
+    are reduced to one row per (user, track) before the join.
+    """
+    latest = plays.groupBy("user_id", "item_id").agg(F.max("received_at").alias("_last"))
+    hit = F.coalesce(F.col("_last") >= F.col("requested_at"), F.lit(False))
+    return (lists.join(requests.select("request_id", "requested_at"), "request_id")
+            .join(latest, ["user_id", "item_id"], "left")
+            .groupBy("source", "rank").agg(F.count(F.lit(1)).alias("lists"), F.count_if(hit).alias("played"))
+            .withColumn("uptake", F.col("played") / F.col("lists")))

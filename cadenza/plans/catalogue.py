@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import cleaning, popularity, profile, split
+from cadenza.operators.lists import dedup_live_plays
 from cadenza.operators.topk import global_top_k
 from cadenza.plans.stages import stages_for
 from cadenza.sources.tables import publish_tables, read_table, table_path
@@ -55,6 +56,13 @@ def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages_for(spark, data_dir).clean_plays()
 
 
+def merge_live_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean play log with the live plays folded in, written for the next training run."""
+    st = stages_for(spark, data_dir)
+    return st.stage("merged_plays", lambda: cleaning.append_live_plays(
+        st.clean_plays(), dedup_live_plays(st.raw("live_plays")), st.raw("interactions"), st.clean_tracks()))
+
+
 def split_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean plays tagged train / labels / holdout; written partitioned by period."""
     return stages_for(spark, data_dir).split_plays().select(

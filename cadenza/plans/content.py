@@ -12,6 +12,7 @@ from cadenza.sources import schemas
 
 NEIGHBOURS = 100
 CANDIDATES = 30
+COLISTENED = 20
 
 
 def bm25_genre_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,12 @@ def content_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
         "item_id", "neighbor_id", "sim", "rank")
 
 
+def colistened_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty tracks most shared by each track's listeners, written as a neighbour table."""
+    st = stages_for(spark, data_dir)
+    return st.stage("colistened", lambda: content.colistened(st.history(), COLISTENED))
+
+
 def content_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unseen tracks scored by the user's plays of content-similar tracks; 30 per user.
 

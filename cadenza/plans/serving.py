@@ -80,6 +80,13 @@ def fallback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.fallback_stats(_requests(st), st.raw("served_recs"))
 
 
+def list_uptake_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users go on to play a track of the list they asked for, by source and position."""
+    st = stages_for(spark, data_dir)
+    requests = st.raw("rec_requests").dropDuplicates(["request_id"])
+    return lists.uptake_by_position(offline_lists(spark, data_dir), requests, st.raw("live_plays"))
+
+
 def pack_lists_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's served list as one ordered array row (written as an export table)."""
     st = stages_for(spark, data_dir)
