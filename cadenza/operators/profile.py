@@ -68,6 +68,14 @@ def cardinality(df: DataFrame, col: str) -> Column:
     return distinct_values(df, col).select(F.count(F.lit(1))).scalar()
 
 
+def narrowest_integer(lo: Column, hi: Column) -> Column:
+    """Name of the first integer type whose range holds both bounds; null bounds fit any type."""
+    narrow: Column = F.lit("bigint")
+    for name, tmin, tmax in reversed(NARROW_TYPES[:-1]):
+        narrow = F.when(lo.isNull() | ((lo >= tmin) & (hi <= tmax)), F.lit(name)).otherwise(narrow)
+    return narrow
+
+
 def numeric_ranges(df: DataFrame) -> DataFrame:
     """For each integer column: minimum, maximum and the narrowest integer type holding both.
 
@@ -82,21 +90,40 @@ def numeric_ranges(df: DataFrame) -> DataFrame:
     entries = []
     for i, f in enumerate(fields):
         lo, hi = F.col(f"_min{i}"), F.col(f"_max{i}")
-        narrow: Column = F.lit("bigint")
-        for name, tmin, tmax in reversed(NARROW_TYPES[:-1]):
-            narrow = F.when(lo.isNull() | ((lo >= tmin) & (hi <= tmax)), F.lit(name)).otherwise(narrow)
         entries.append(F.struct(F.lit(f.name).alias("column_name"), lo.alias("min_value"),
-                                hi.alias("max_value"), narrow.alias("narrow_type")))
+                                hi.alias("max_value"), narrowest_integer(lo, hi).alias("narrow_type")))
     return row.select(F.inline(F.array(*entries)))
 
 
-def downcast_numeric(df: DataFrame) -> DataFrame:
-    """Cast each integer column to the narrowest type that holds its values.
+def narrow_types(df: DataFrame, tolerance: float = 0.0005) -> dict[str, tuple[str, str]]:
+    """Stored type and narrowest sufficient type of each numeric column, from one aggregate row.
 
-    One small aggregate decides the types (a bounded one-row summary), then a projection.
+    A double column becomes float where single precision moves no finite value by more than
+    ``tolerance``; NaN and infinite values fit both.
     """
-    ranges = {r["column_name"]: r["narrow_type"] for r in numeric_ranges(df).collect()}
-    return df.select([F.col(f"`{c}`").cast(ranges[c]).alias(c) if c in ranges else F.col(f"`{c}`")
+    stored, narrow = {}, []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, INTEGRAL):
+            best = narrowest_integer(F.min(c).cast("long"), F.max(c).cast("long"))
+        elif isinstance(f.dataType, T.DoubleType):
+            finite = ~F.isnan(c) & (F.abs(c) != float("inf"))
+            moved = finite & (F.abs(c.cast("float").cast("double") - c) > tolerance)
+            best = F.when(F.count_if(moved) > 0, "double").otherwise("float")
+        elif isinstance(f.dataType, T.FloatType):
+            best = F.lit("float")
+        else:
+            continue
+        stored[f.name] = f.dataType.simpleString()
+        narrow.append(best.alias(f"_{len(narrow)}"))
+    row = df.agg(*narrow).first() if narrow else ()
+    return {name: (kind, best) for (name, kind), best in zip(stored.items(), row)}
+
+
+def downcast_numeric(df: DataFrame, types: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Cast each numeric column to its narrowest type (default: as :func:`narrow_types` finds it)."""
+    types = narrow_types(df) if types is None else types
+    return df.select([F.col(f"`{c}`").cast(types[c][1]).alias(c) if c in types else F.col(f"`{c}`")
                       for c in df.columns])
 
 

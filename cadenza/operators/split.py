@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.topk import rank_per_group
@@ -52,6 +52,16 @@ def cap_history(events: DataFrame, n: int = 100, user: str = "user_id") -> DataF
     return ranked.drop("_r")
 
 
+def active_history(events: DataFrame, n: int = 100, min_events: int = 5, user: str = "user_id") -> DataFrame:
+    """Latest ``n`` plays of each user with at least ``min_events`` plays (``min_events`` <= ``n``).
+
+    The capped rows tell who is active, and they already lie together by user, so the events
+    are read and shuffled once.
+    """
+    held = F.count(F.lit(1)).over(Window.partitionBy(user))
+    return cap_history(events, n, user).withColumn("_n", held).where(F.col("_n") >= min_events).drop("_n")
+
+
 def append_rows(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name."""
     out = dfs[0]

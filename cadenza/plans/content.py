@@ -25,7 +25,7 @@ def bm25_genre_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stage("bm25", build)
 
 
-def _signature_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+def signature_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stages_for(spark, data_dir)
 
     def build():
@@ -39,7 +39,7 @@ def content_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 tracks with the most similar genre profile for each clean track."""
     st = stages_for(spark, data_dir)
     sig = st.clean_tracks().select("item_id", content.signature(F.col("genres")).alias("sig"))
-    return sig.join(_signature_neighbors(spark, data_dir), "sig").select(
+    return sig.join(signature_neighbors(spark, data_dir), "sig").select(
         "item_id", "neighbor_id", "sim", "rank")
 
 
@@ -49,26 +49,29 @@ def colistened_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stage("colistened", lambda: content.colistened(st.history(), COLISTENED))
 
 
+def recommend_by_content(history: DataFrame, tracks: DataFrame, neighbors: DataFrame) -> DataFrame:
+    """Each user's 30 best unseen tracks by the plays of tracks with a similar genre profile.
+
+    Plays are summed per (user, signature) first, because tracks with one signature share
+    their neighbour list. The capped history (at most 100 rows per user) is hash-partitioned
+    by user once; per-signature counts, per-(user, track) sums and the per-user top 30 then
+    all reuse that partitioning when the neighbour table is broadcast.
+    """
+    hist = history.repartition("user_id")
+    sig = tracks.select("item_id", content.signature(F.col("genres")).alias("sig"))
+    counts = hist.join(sig, "item_id").groupBy("user_id", "sig").agg(F.count(F.lit(1)).alias("plays"))
+    recs = content.recommend_from_neighbors(counts, neighbors, hist, CANDIDATES, key="sig")
+    return recs.select("user_id", "item_id", "score", F.col("rank").cast("int").alias("rank"))
+
+
 def content_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unseen tracks scored by the user's plays of content-similar tracks; 30 per user.
 
-    Plays are summed per (user, signature) first, because tracks with one signature
-    share their neighbour list. The candidates are also written with the fixed
-    (id, id, float) schema for serving.
+    The candidates are also written with the fixed (id, id, float) schema for serving.
     """
     st = stages_for(spark, data_dir)
-
-    def build():
-        # The capped history (at most 100 rows per user) is hash-partitioned by user once;
-        # per-signature counts, per-(user, track) sums and the per-user top 30 then all
-        # reuse that partitioning when the neighbour table is broadcast.
-        hist = st.history().repartition("user_id")
-        sig = st.clean_tracks().select("item_id", content.signature(F.col("genres")).alias("sig"))
-        counts = hist.join(sig, "item_id").groupBy("user_id", "sig").agg(F.count(F.lit(1)).alias("plays"))
-        recs = content.recommend_from_neighbors(counts, _signature_neighbors(spark, data_dir), hist,
-                                                CANDIDATES, key="sig")
-        return recs.select("user_id", "item_id", "score", F.col("rank").cast("int").alias("rank"))
-    out = st.stage("content_candidates", build)
+    out = st.stage("content_candidates", lambda: recommend_by_content(
+        st.history(), st.clean_tracks(), signature_neighbors(spark, data_dir)))
     st.stage("content_recs", lambda: out, schema=schemas.SCORES)
     return out
 

@@ -7,7 +7,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import factors
+from cadenza.operators import factors, metrics
 from cadenza.plans.features import user_item_counts
 from cadenza.plans.stages import stages_for
 from cadenza.sources import schemas
@@ -18,6 +18,10 @@ REG = 0.05
 PERSONAL = 30
 SIMILAR = 20
 
+# Settings compared before the final fit.
+TUNED_FACTORS = (16, 32, 64)
+TUNED_REGULARISATION = (0.01, 0.05, 0.25)
+
 
 def als_model(spark: SparkSession, data_dir: str) -> ALSModel:
     """The fitted factorisation, saved under the run folder (fitted once per input)."""
@@ -33,9 +37,9 @@ def als_model(spark: SparkSession, data_dir: str) -> ALSModel:
     return st.memo("als_model", build)
 
 
-def _n_items(st) -> int:
+def _n_items(item_codes: DataFrame) -> int:
     """Number of item codes (a one-row summary)."""
-    return int(st.item_codes().agg(F.max("code")).first()[0]) + 1
+    return item_codes.agg(F.coalesce(F.max("code"), F.lit(-1))).first()[0] + 1
 
 
 def item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,25 +56,61 @@ def user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("code"), "features"))
 
 
+def recommend_by_factors(history: DataFrame, users: DataFrame, items: DataFrame, user_codes: DataFrame,
+                         item_codes: DataFrame, k: int, out_path: str, rank: int = RANK) -> DataFrame:
+    """(user_id, item_id, score, rank): the ``k`` tracks outside each user's history with the
+    highest predicted preference, for the history users that the factorisation knows.
+
+    ``users`` and ``items`` hold (code, features), the dictionaries (id, code). Working rows
+    are written to ``out_path``.
+    """
+    by_code = user_codes.select(F.col("code").cast("long").alias("qid"), F.col("id").alias("user_id"))
+    tracks = item_codes.select("code", F.col("id").alias("item_id"))
+    seen = history.select("user_id", "item_id").join(tracks, "item_id", "left").groupBy("user_id").agg(
+        F.collect_set("code").alias("exclude"))
+    queries = (users.select(F.col("code").cast("long").alias("qid"), "features").join(by_code, "qid")
+               .join(seen, "user_id").select("qid", "features", "exclude"))
+    top = factors.top_k_by_factors(queries, items, _n_items(item_codes), rank, k, out_path)
+    return top.join(by_code, "qid").join(tracks, "code").select("user_id", "item_id", "score", "rank")
+
+
 def als_personal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history user's 30 best tracks by predicted preference, history tracks excluded.
 
     Written with the fixed (id, id, float) schema.
     """
     st = stages_for(spark, data_dir)
+    return st.stage("als_candidates", lambda: recommend_by_factors(
+        st.history(), user_factors(spark, data_dir), item_factors(spark, data_dir), st.user_codes(),
+        st.item_codes(), PERSONAL, st.path("als_topk")), schema=schemas.SCORES)
+
+
+def tune_factorisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at 10 on the label period for each setting of the factorisation.
+
+    ``best`` marks the highest recall, then fewer factors, then the higher regularisation.
+    Only users with a label-period play are given lists, since no others are scored.
+    """
+    st = stages_for(spark, data_dir)
 
     def build():
-        hist = st.history()
-        seen = hist.groupBy("user_code").agg(F.collect_set("item_code").alias("exclude"))
-        queries = (user_factors(spark, data_dir).withColumnRenamed("code", "user_code")
-                   .join(seen, "user_code")
-                   .select(F.col("user_code").cast("long").alias("qid"), "features", "exclude"))
-        top = factors.top_k_by_factors(queries, item_factors(spark, data_dir), _n_items(st), RANK,
-                                       PERSONAL, st.path("als_topk"))
-        users = st.user_codes().select(F.col("code").cast("long").alias("qid"), F.col("id").alias("user_id"))
-        items = st.item_codes().select(F.col("code").alias("code"), F.col("id").alias("item_id"))
-        return top.join(users, "qid").join(items, "code").select("user_id", "item_id", "score")
-    return st.stage("als_candidates", build, schema=schemas.SCORES)
+        counts, truth = user_item_counts(spark, data_dir), st.part("labels").select("user_id", "item_id")
+        judged = metrics.restrict_audience(st.history(), truth)
+        rows = []
+        for rank in TUNED_FACTORS:
+            for reg in TUNED_REGULARISATION:
+                model = factors.fit_als(counts, rank, ITERATIONS, reg)
+                users, items = (f.withColumnRenamed("id", "code") for f in (model.userFactors, model.itemFactors))
+                lists = recommend_by_factors(judged, users, items, st.user_codes(), st.item_codes(), 10,
+                                             st.path(f"tuning_topk_{rank}_{reg}"), rank)
+                found = metrics.evaluate(lists, truth, judged, F.lit(1), distinct=True).select(
+                    "precision_at_10", "recall_at_10", "users").first()
+                rows.append((rank, reg, *found))
+        best = max(rows, key=lambda r: (r[3] or 0.0, -r[0], r[1]))
+        return spark.createDataFrame(
+            [(*r, r is best) for r in rows], "factors int, regularisation double, precision_at_10 double, "
+            "recall_at_10 double, users bigint, best boolean")
+    return st.stage("factor_tuning", build)
 
 
 def als_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +125,7 @@ def als_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
         codes = st.item_codes()
         queries = (codes.join(item_factors(spark, data_dir), "code", "left")
                    .select(F.col("code").cast("long").alias("qid"), "features"))
-        found = factors.top_k_by_factors(queries, item_factors(spark, data_dir), _n_items(st), RANK,
+        found = factors.top_k_by_factors(queries, item_factors(spark, data_dir), _n_items(codes), RANK,
                                          SIMILAR, st.path("similar_topk"), normalize=True)
         top = factors.with_own_item(found, queries, SIMILAR)
         ids = codes.select(F.col("code").cast("long").alias("qid"), F.col("id").alias("item_id"))

@@ -3,17 +3,14 @@ and evaluate the final personal lists."""
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.ml import PipelineModel
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import metrics, popularity, ranking
-from cadenza.plans.content import content_candidates, content_neighbors
+from cadenza.plans.content import content_candidates
 from cadenza.plans.evaluation import evaluate_lists
-from cadenza.plans.factors import als_model, als_personal_candidates, als_similar_tracks
+from cadenza.plans.factors import als_personal_candidates
 from cadenza.plans.features import item_feature_table, user_feature_table
 from cadenza.plans.stages import stages_for
 
@@ -58,9 +55,9 @@ def ranker(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> Pipeline
     return st.memo(f"ranker_{rounds}", build)
 
 
-def fit_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_reranker(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Train the re-ranker (1000 rounds, rate 0.1, depth 6); returns its feature importances."""
-    model = ranker(spark, data_dir)
+    model = ranker(spark, data_dir, rounds)
     gbt = model.stages[-1]
     imp = gbt.featureImportances.toArray().tolist()
     rows = [(name, float(v), gbt.getNumTrees, DEPTH, RATE) for name, v in zip(ranking.FEATURES, imp)]
@@ -68,9 +65,9 @@ def fit_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "feature string, importance double, rounds int, depth int, learning_rate double")
 
 
-def ranker_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranker_learning_curve(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Training log-loss after each boosting round."""
-    losses = ranking.learning_curve(ranker(spark, data_dir), ranker_training_set(spark, data_dir))
+    losses = ranking.learning_curve(ranker(spark, data_dir, rounds), ranker_training_set(spark, data_dir))
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)],
                                  "round int, logloss double")
 
@@ -91,24 +88,29 @@ def _audience_candidates(spark, data_dir) -> DataFrame:
     return st.stage("audience_candidates", build)
 
 
-def score_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_candidates(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Re-ranker probability for each merged candidate pair of the holdout audience."""
-    scored = ranking.score_candidates(ranker(spark, data_dir), _audience_candidates(spark, data_dir))
+    scored = ranking.score_candidates(ranker(spark, data_dir, rounds), _audience_candidates(spark, data_dir))
     return scored.select("user_id", "item_id", "probability")
 
 
-def rerank_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_lists(scored: DataFrame) -> DataFrame:
+    """Up to 100 tracks of each user by ``cb_score``, in the order of user and rank."""
+    ranked = ranking.rerank(scored, FINAL_K).select(
+        "user_id", "item_id", "cb_score", F.col("rank").cast("int").alias("rank"))
+    return ranked.repartitionByRange("user_id").sortWithinPartitions("user_id", "rank")
+
+
+def rerank_recommendations(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Final ranked personal lists of holdout users (up to 100), written sorted by user
     and rank."""
     st = stages_for(spark, data_dir)
 
     def build():
-        scored = score_candidates(spark, data_dir).select(
+        scored = score_candidates(spark, data_dir, rounds).select(
             "user_id", "item_id", F.col("probability").alias("cb_score"))
-        ranked = ranking.rerank(scored, FINAL_K).select(
-            "user_id", "item_id", "cb_score", F.col("rank").cast("int").alias("rank"))
-        return ranked.repartitionByRange("user_id").sortWithinPartitions("user_id", "rank")
-    return st.stage("recommendations", build)
+        return final_lists(scored)
+    return st.stage(f"recommendations-{rounds}", build)
 
 
 def als_candidate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,67 +120,23 @@ def als_candidate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate_lists(st, als.select("user_id", "item_id", "rank"))
 
 
-def reranked_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def reranked_metrics(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Metrics at 10 of the final re-ranked lists, to follow ranking quality between runs."""
-    final = rerank_recommendations(spark, data_dir).where(F.col("rank") <= 10)
+    final = rerank_recommendations(spark, data_dir, rounds).where(F.col("rank") <= 10)
     return evaluate_lists(stages_for(spark, data_dir), final.select("user_id", "item_id", "rank"))
 
 
-def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_recommenders(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Precision, recall, coverage and novelty at 10 of the popular, ALS and re-ranked
     lists on holdout users, both counting modes."""
     st = stages_for(spark, data_dir)
     popular = popularity.top_popular(st.part("train"), 10)
     pop = metrics.popular_for_users(_audience(st), popular, 10)
     als = ranking.rerank(als_personal_candidates(spark, data_dir).withColumnRenamed("score", "cb_score"), 10)
-    final = rerank_recommendations(spark, data_dir)
+    final = rerank_recommendations(spark, data_dir, rounds)
     out = None
     for name, recs in (("popular", pop), ("als", als), ("reranked", final)):
         part = evaluate_lists(st, recs.select("user_id", "item_id", "rank")).select(
             F.lit(name).alias("model"), "*")
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def model_artifacts_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save and reload the dictionaries, factors, neighbour lists and ranker; report per
-    artifact the rows (or trees) saved and reloaded and whether the reload is identical."""
-    st = stages_for(spark, data_dir)
-    base = posixpath.join(st.out_dir, "artifacts")
-    checks = []
-
-    def table(name: str, df: DataFrame):
-        path = posixpath.join(base, name)
-        df.write.mode("overwrite").parquet(path)
-        back = spark.read.parquet(path)
-        saved, loaded = df.count(), back.count()
-        same = saved == loaded and df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty()
-        checks.append((name, "table", saved, loaded, bool(same)))
-
-    table("user_codes", st.user_codes())
-    table("item_codes", st.item_codes())
-    table("genre_codes", st.genre_codes())
-    table("similar_items", als_similar_tracks(spark, data_dir))
-    table("content_neighbors", content_neighbors(spark, data_dir))
-
-    als = als_model(spark, data_dir)
-    path = posixpath.join(base, "als")
-    als.write().overwrite().save(path)
-    back = ALSModel.load(path)
-    same = (als.userFactors.exceptAll(back.userFactors).isEmpty()
-            and als.itemFactors.exceptAll(back.itemFactors).isEmpty())
-    checks.append(("als_factors", "model", als.userFactors.count() + als.itemFactors.count(),
-                   back.userFactors.count() + back.itemFactors.count(), bool(same)))
-
-    model = ranker(spark, data_dir)
-    path = posixpath.join(base, "ranker")
-    model.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
-    cands = _audience_candidates(spark, data_dir)
-    a = ranking.score_candidates(model, cands).select("user_id", "item_id", "probability")
-    b = ranking.score_candidates(reloaded, cands).select("user_id", "item_id",
-                                                         F.col("probability").alias("p2"))
-    diff = a.join(b, ["user_id", "item_id"]).agg(F.max(F.abs(F.col("probability") - F.col("p2")))).first()[0]
-    trees = model.stages[-1].getNumTrees
-    checks.append(("ranker", "model", trees, reloaded.stages[-1].getNumTrees, bool((diff or 0.0) == 0.0)))
-    return spark.createDataFrame(checks, "artifact string, kind string, saved bigint, loaded bigint, identical boolean")

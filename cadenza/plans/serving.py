@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import lists
+from cadenza.operators import lists, profile
 from cadenza.plans.catalogue import top_popular_tracks
 from cadenza.plans.stages import stages_for
+from cadenza.sources.tables import read_table, table_path
+
 
 def _live(st) -> DataFrame:
     return lists.dedup_live_plays(st.raw("live_plays"))
@@ -93,6 +95,20 @@ def pack_lists_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stage("packed_lists", lambda: lists.pack_lists(st.raw("served_recs")))
 
 
+def compact_served_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both served snapshots written in the narrowest types that hold their values, so that
+    serving needs less memory; returns each column's stored and new type."""
+    st = stages_for(spark, data_dir)
+    rows = []
+    for name in ("served_recs", "served_similar"):
+        table = read_table(spark, table_path(data_dir, name))
+        types = profile.narrow_types(table)
+        st.stage(f"compact_{name}", lambda: profile.downcast_numeric(table, types))
+        rows += [(name, column, *kinds) for column, kinds in types.items()]
+    return spark.createDataFrame(
+        rows, "table_name string, column_name string, stored_type string, narrow_type string")
+
+
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served top-10 rows with their holdout plays and history rows of the same pair."""
     st = stages_for(spark, data_dir)

@@ -126,11 +126,7 @@ class Stages:
     def history(self) -> DataFrame:
         """Latest 100 training plays of users with at least 5, with dense codes."""
         def build() -> DataFrame:
-            train = self.part("train")
-            # Capping first is equivalent (activity is a count over all training plays) and
-            # keeps the semi join on at most 100 rows per user.
-            capped = split.keep_active_users(split.cap_history(train, HISTORY_CAP), MIN_TRAIN_PLAYS,
-                                             counted=train)
+            capped = split.active_history(self.part("train"), HISTORY_CAP, MIN_TRAIN_PLAYS)
             coded = encode(capped, self.user_codes(), "user_id", "user_code")
             coded = encode(coded, self.item_codes(), "item_id", "item_code")
             return coded.select("user_id", "item_id", "track_seq", "started_at", "user_code", "item_code")

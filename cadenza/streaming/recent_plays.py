@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CAPACITY = 11
+SNAPSHOT_EVERY = 50     # every so many versions, a served table's version holds all its keys
 STATE_SCHEMA = "seqs array<bigint>, items array<bigint>"
 OUTPUT_SCHEMA = "user_id bigint, pos int, item_id bigint, seq bigint"
 
@@ -52,26 +53,53 @@ def _newest(capacity: int):
     return update
 
 
+def _cut(capacity: int):
+    """Keep each user's newest plays of every Arrow batch, so a hot user sends few rows to
+    the shuffle; the newest of the whole set are always among them."""
+    def newest(batches):
+        for pdf in batches:
+            yield pdf.drop_duplicates("seq").sort_values("seq").groupby("user_id", dropna=False).tail(capacity)
+    return newest
+
+
 def track_recent_events(stream: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Streaming (user_id, pos, item_id, seq) lists of users changed by each micro-batch."""
-    plays = stream.select("user_id", "item_id", "seq")
+    plays = stream.select("user_id", "item_id", "seq").mapInPandas(
+        _cut(capacity), "user_id bigint, item_id bigint, seq bigint")
     return plays.groupBy("user_id").applyInPandasWithState(
         _newest(capacity), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
-def upsert_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's per-user rows as version ``batch_id`` of a served table.
+def upsert_batch(df: DataFrame, table_dir: str, batch_id: int, keys: tuple[str, ...] = ("user_id",),
+                 every: int = SNAPSHOT_EVERY) -> None:
+    """Write one micro-batch's rows, all rows of each changed key, as version ``batch_id`` of a
+    served table.
 
-    Re-running a batch overwrites the same version, so the sink is idempotent per batch.
+    Every ``every`` versions the unchanged keys are written too, so that readers need no older
+    version. Re-running a batch overwrites the same version, so the sink is idempotent per batch.
     """
-    df.write.mode("overwrite").parquet(posixpath.join(table_dir, f"batch={batch_id}"))
-
-
-def read_served(spark: SparkSession, table_dir: str, key: str = "user_id") -> DataFrame:
-    """The served table: for each key, the rows of the newest version that wrote it."""
+    path = posixpath.join(table_dir, f"batch={batch_id}")
+    if batch_id == 0 or batch_id % every:
+        df.write.mode("overwrite").parquet(path)
+        return
+    df = df.persist()
+    unchanged = read_served(df.sparkSession, table_dir, keys, every, before=batch_id).join(
+        df.select(*keys).distinct(), list(keys), "left_anti")
+    df.unionByName(unchanged).write.mode("overwrite").parquet(path)
+    df.unpersist()
+
+
+def read_served(spark: SparkSession, table_dir: str, keys: tuple[str, ...] = ("user_id",),
+                every: int = SNAPSHOT_EVERY, before: int | None = None) -> DataFrame:
+    """The served table: for each key, the rows of the newest version (below ``before``, if
+    given) that wrote it. Versions older than the last whole one are not read."""
     versions = spark.read.parquet(table_dir)
-    latest = versions.groupBy(key).agg(F.max("batch").alias("batch"))
-    return versions.join(latest, [key, "batch"]).drop("batch")
+    if before is not None:
+        versions = versions.where(F.col("batch") < before)
+    newest = versions.select((F.max("batch") - F.max("batch") % every).alias("whole")).scalar()
+    current = versions.where(F.col("batch") >= newest)
+    latest = current.groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return current.join(latest, [*keys, "batch"]).drop("batch")
 
 
 def run_recent_plays(spark: SparkSession, source: DataFrame, table_dir: str, checkpoint_dir: str,

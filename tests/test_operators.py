@@ -360,3 +360,23 @@ def test_offline_lists_match_the_rule_on_random_requests(spark):
     for r in out.orderBy("request_id", "rank").collect():
         got.setdefault(r.request_id, []).append((r.item_id, r.source))
     assert got == expected
+
+
+def test_narrow_types_hold_every_value(spark):
+    rows = [(1, 200, 0.123, 123456.123, 1e300, float("nan"), "a"), (100, None, 0.5, 1.0, None, float("inf"), "b")]
+    df = spark.createDataFrame(rows, "a long, b int, c double, d double, e double, f double, g string")
+    types = profile.narrow_types(df)
+    assert types == {"a": ("bigint", "tinyint"), "b": ("int", "smallint"), "c": ("double", "float"),
+                     "d": ("double", "double"), "e": ("double", "double"), "f": ("double", "float")}
+    narrow = profile.downcast_numeric(df)
+    assert [t for _, t in narrow.dtypes] == ["tinyint", "smallint", "float", "double", "double", "float", "string"]
+    assert [(r.a, r.b, r.d, r.g) for r in narrow.collect()] == [(r[0], r[1], r[3], r[6]) for r in rows]
+    assert set(profile.narrow_types(df.limit(0)).values()) == {("bigint", "tinyint"), ("int", "tinyint"), ("double", "float")}
+
+
+def test_active_history_equals_filter_then_cap(spark):
+    plays = spark.range(300).selectExpr("floor(sqrt(id)) as user_id", "id as item_id", "cast(id as int) as track_seq",
+                                        "cast(null as timestamp) as started_at")
+    got = split.active_history(plays, 7, 5)
+    expected = split.cap_history(split.keep_active_users(plays, 5), 7)
+    assert sorted(got.collect()) == sorted(expected.collect())
