@@ -1,7 +1,8 @@
 """Session settings and the shared work folder.
 
 Jobs write stage tables and checkpoints under the folder the cluster names in
-``spark.checkpoint.dir``; nothing is written to a machine-local temporary folder.
+``spark.checkpoint.dir``. Only a local-mode session without that setting uses the machine's own
+temporary folder.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    if sc.master.startswith("local"):
+    if sc.master == "local" or sc.master.startswith("local["):
         sc.setCheckpointDir(os.path.join(tempfile.gettempdir(), "cadenza-checkpoints"))
         return sc.getCheckpointDir()
     raise RuntimeError(
