@@ -32,7 +32,7 @@ NAMES = {
 NOTICES = (
     ("agpl", "gnu affero general public license", "affero general public license"),
     ("lgpl", "gnu lesser general public license", "lesser general public license"),
-    ("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
+    ("mpl", "mozilla public license", "mozilla public license"),
     ("epl", "eclipse public license", "eclipse public license"),
     ("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software",
      "permission is hereby granted free of charge"),
