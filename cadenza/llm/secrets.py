@@ -22,8 +22,11 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
                       re.IGNORECASE | re.ASCII)
 ACCESS_ID = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CONTEXT = re.compile(r"""(?<![A-Za-z0-9])(?:pwd|passphrase|passcode|credentials?|login|auth|bearer|private[_-]?key|pin)"""
-                     r"""["']?(?:\x20{0,3}(?:[:=]|=>)\x20{0,3}|\x20is\x20)["']?([^\s"'<>,;]{6,})""",
+# A bare "bearer" also stands in prose, so what follows it needs a digit or a capital inside.
+CONTEXT = re.compile(r"""(?:(?:password|passwd|secret|token|api[_-]?key|(?<![A-Za-z0-9])(?:pwd|passphrase|passcode|"""
+                     r"""credentials?|login|auth|bearer|private[_-]?key|pin))["']?(?:\x20{0,3}(?:[:=]|=>)\x20{0,3}|\x20is\x20)"""
+                     r"""|authorization["']?\x20{0,3}[:=]\x20{0,3}["']?(?:bearer|basic|token)\x20{1,3}"""
+                     r"""|(?<![A-Za-z0-9])bearer\x20{1,3}(?=\S*(?:[0-9]|(?-i:[a-z][A-Z]))))["']?([^\s"'<>,;]{6,})""",
                      re.IGNORECASE | re.ASCII)
 KINDS = ("assign", "access", "hex", "guess")
 MIN_COST = 10.0         # a value counts from 10 ** MIN_COST guesses on
@@ -71,6 +74,13 @@ def guess_cost(value: str) -> float:
     return cost[-1]
 
 
+def without_closing(value: str) -> str:
+    """``value`` without brackets at its end that were opened before it."""
+    while value and value[-1] in ")]}" and value.count(value[-1]) > value.count("([{"[")]}".index(value[-1])]):
+        value = value[:-1]
+    return value
+
+
 def secret_spans(text: str) -> list[tuple[Span, int]]:
     """(span, start of the secret value) by start, then kind."""
     found: list[tuple[Span, int]] = []
@@ -81,8 +91,9 @@ def secret_spans(text: str) -> list[tuple[Span, int]]:
     found += [(("hex", *m.span()), m.start()) for m in HEX.finditer(text)]
     known = [(start, span[2]) for span, start in found]
     for m in CONTEXT.finditer(text):
-        start, end = m.span(1)
-        if not any(a < end and start < b for a, b in known) and guess_cost(m[1]) >= MIN_COST:
+        start, end = m.start(1), m.start(1) + len(without_closing(m[1]))
+        # A known form may hold only a part of the value; then the whole value counts as well.
+        if not any(a <= start and end <= b for a, b in known) and guess_cost(text[start:end]) >= MIN_COST:
             found.append((("guess", start, end), start))
     return sorted(found, key=lambda f: (f[0][1], KINDS.index(f[0][0])))
 
