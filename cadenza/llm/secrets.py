@@ -29,7 +29,7 @@ CONTEXT = re.compile(r"""(?:(?:password|passwd|secret|token|api[_-]?key|(?<![A-Z
                      r"""|(?<![A-Za-z0-9])bearer\x20{1,3}(?=\S*(?:[0-9]|(?-i:[a-z][A-Z]))))["']?([^\s"'<>,;]{6,})""",
                      re.IGNORECASE | re.ASCII)
 KINDS = ("assign", "access", "hex", "guess")
-MIN_COST = 10.0         # a value counts from 10 ** MIN_COST guesses on
+MIN_COST = 9.5          # a value counts from 10 ** MIN_COST guesses on; random ones of 8 characters reach it
 REDACTED = "[secret]"
 
 # Common words and names in passwords, most frequent first; the place in the list is the guess cost.
@@ -38,7 +38,15 @@ COMMON_WORDS = (
     "shadow superman michael jordan letmein secret summer winter spring autumn flower freedom computer internet "
     "service server system access public private example default change guest root mother family friend happy "
     "money power magic soccer hockey killer pepper ginger cookie orange purple yellow silver golden january "
-    "february march april june july august september october november december monday friday sunday").split()
+    "february march april june july august september october november december monday friday sunday "
+    "required incorrect invalid protected undefined optional encrypted missing expired correct stored generated "
+    "changed wrong valid needed empty hidden unknown created").split()
+# Pairs of letters that are frequent in ordinary words; they make the second letter easier to guess.
+LETTER_PAIRS = frozenset(
+    "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as ou io le ve co me de hi ri ro ic ne "
+    "ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa "
+    "ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi ai sh ir su id os iv ia am fi ci vi pl ig tu ev ld ry mp "
+    "fe bl ab gh ty op wo sa ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu ei ov by rm ep tt oc fa ef cu rn".split())
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 
 _RANK = {word: math.log10(place + 2) for place, word in enumerate(COMMON_WORDS)}
@@ -47,14 +55,22 @@ _NEXT_KEY = {a + b for row in KEY_ROWS for line in (row, row[::-1]) for a, b in
 _DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?[01]\d[-/.]?[0-3]\d|[0-3]\d[-/.]?[01]\d[-/.]?(?:19|20)?\d\d|(?:19|20)\d\d)")
 
 
+def alphabet_size(value: str) -> int:
+    """How many characters there are of the kinds that ``value`` is made of."""
+    kinds = {"a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "#" for c in value}
+    return sum({"a": 26, "A": 26, "0": 10, "#": 33}[kind] for kind in kinds)
+
+
 def guess_cost(value: str) -> float:
     """Decimal logarithm of the guesses for the cheapest way to build ``value``."""
     lower = value.lower()
+    a_character = math.log10(alphabet_size(value.rstrip(".,:!?")) or 10)
     cost = [0.0] + [math.inf] * len(value)
     repeat = walk = 0       # where the run of equal characters, and of neighbouring keys, began
     for end in range(1, len(value) + 1):
         last = end - 1
-        cost[end] = cost[last] + 1.0        # brute force: ten guesses a character
+        easy = lower[last - 1:end] in LETTER_PAIRS if last else False
+        cost[end] = cost[last] + (1.0 if easy else a_character)     # brute force
         if last and lower[last] != lower[last - 1]:
             repeat = last
         if last and lower[last - 1:end] not in _NEXT_KEY:
