@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card and phone numbers are found by their form and serve as
 seeds. The labels they stand behind ("contact:", "customer id =") become patterns. Patterns and
 the values behind them form a graph: a pattern is trusted as far as its values are, a value as
-far as the patterns it stands behind. Spark repeats this scoring a few times, and values behind
-trusted patterns are reported too, although no form describes them.
+far as the patterns it stands behind. Spark repeats this scoring, with trusted values as new
+seeds, and values behind trusted patterns are reported too, although no form describes them.
 """
 
 from __future__ import annotations
@@ -71,19 +71,28 @@ def labelled_values(text: str, known: list[Span]) -> list[tuple[str, str, int, i
 
 
 def trusted_labels(values: DataFrame, rounds: int = SCORING_ROUNDS) -> DataFrame:
-    """(label) whose values are personal data, from a table of (label, value, seed)."""
+    """(label) whose values are personal data, from a table of (label, value, seed).
+
+    Values that turn out to be trusted are seeds of the next scoring, until there are no new ones.
+    """
     graph = materialise(values.groupBy("label", "value").agg(F.max("seed").alias("seed")), "label-graph")
-    trust = graph.select("value", F.col("seed").cast("double").alias("trust")).distinct()
-    labels = None
-    for _ in range(rounds):
-        scored = graph.join(trust.groupBy("value").agg(F.max("trust").alias("trust")), "value")
-        labels = materialise(scored.groupBy("label").agg(F.avg("trust").alias("score"), F.sum(F.col("seed").cast("int"))
-                                                         .alias("seeds")).where(F.col("seeds") >= MIN_SEEDS), "labels")
-        # A value is doubted only if every label it stands behind is: 1 - product of (1 - score).
-        doubt = F.sum(F.log(F.greatest(1 - F.coalesce("score", F.lit(0.0)), F.lit(1e-9))))
-        trust = (graph.join(labels, "label", "left").groupBy("value")
-                 .agg(F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(doubt)).alias("trust")))
-    return labels.where(F.col("score") >= MIN_TRUST).select("label")
+    seeds = graph.where("seed").count()
+    while True:
+        trust = graph.select("value", F.col("seed").cast("double").alias("trust")).distinct()
+        for _ in range(rounds):
+            scored = graph.join(trust.groupBy("value").agg(F.max("trust").alias("trust")), "value")
+            labels = materialise(scored.groupBy("label").agg(F.avg("trust").alias("score"), F.sum(F.col("seed").cast("int"))
+                                                             .alias("seeds")).where(F.col("seeds") >= MIN_SEEDS), "labels")
+            # A value is doubted only if every label it stands behind is: 1 - product of (1 - score).
+            doubt = F.sum(F.log(F.greatest(1 - F.coalesce("score", F.lit(0.0)), F.lit(1e-9))))
+            trust = (graph.join(labels, "label", "left").groupBy("value")
+                     .agg(F.when(F.max("seed"), 1.0).otherwise(1 - F.exp(doubt)).alias("trust")))
+        grown = materialise(graph.drop("seed").join(trust, "value")
+                            .select("label", "value", (F.col("trust") >= MIN_TRUST).alias("seed")), "label-graph")
+        before, seeds = seeds, grown.where("seed").count()
+        if seeds == before:
+            return labels.where(F.col("score") >= MIN_TRUST).select("label")
+        graph = grown
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
