@@ -36,27 +36,72 @@ _RESULT_SCHEMA = T.StructType([
 ])
 
 
+def row_penalty(counts: DataFrame, reg: float) -> float:
+    """The penalty per rating that keeps the average penalty of a user at ``reg``.
+
+    MLlib multiplies the penalty by each row's number of ratings, hence the division by their
+    mean number per user (one bounded summary).
+    """
+    per_user = counts.groupBy("user_code").agg(F.count(F.lit(1)).alias("_n"))
+    return reg / float(per_user.agg(F.avg("_n")).first()[0] or 1.0)
+
+
 def fit_als(counts: DataFrame, rank: int = 32, iterations: int = 10, reg: float = 0.05,
             seed: int = 42, checkpoint_interval: int = 5) -> ALSModel:
     """Implicit ALS on (user_code, item_code, plays) with confidence equal to the play count.
 
     Spark's confidence is 1 + alpha * r, so r = plays - 1 + 1e-6 with alpha = 1 gives
-    confidence = plays and preference 1 for every observed pair. Spark multiplies the
-    penalty by each row's number of ratings; dividing by the mean number per user keeps
-    the average penalty at ``reg`` (one bounded summary).
+    confidence = plays and preference 1 for every observed pair.
     """
-    per_user = counts.groupBy("user_code").agg(F.count(F.lit(1)).alias("_n"))
-    mean_n = per_user.agg(F.avg("_n")).first()[0] or 1.0
     ratings = counts.select(F.col("user_code").alias("user"), F.col("item_code").alias("item"),
                             (F.col("plays") - F.lit(1.0) + F.lit(1e-6)).cast("float").alias("rating"))
     # One block per shuffle partition, so the fit spreads over the whole cluster.
     blocks = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "10")))
     als = ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=iterations,
-              regParam=reg / float(mean_n), implicitPrefs=True, alpha=1.0, seed=seed, userCol="user", itemCol="item", ratingCol="rating",
-              checkpointInterval=checkpoint_interval, coldStartStrategy="nan")
+              regParam=row_penalty(counts, reg), implicitPrefs=True, alpha=1.0, seed=seed, userCol="user",
+              itemCol="item", ratingCol="rating", checkpointInterval=checkpoint_interval, coldStartStrategy="nan")
     return als.fit(ratings)
 
 
+def _gram(items: DataFrame, rank: int) -> np.ndarray:
+    """Sum of the outer products of all item factors; each task sends one small matrix."""
+    def run(batches):
+        total = np.zeros((rank, rank))
+        for batch in batches:
+            rows = _matrix(pa.chunked_array([batch.column(0)]), rank, False)
+            total += rows.T @ rows
+        yield pa.RecordBatch.from_pydict({"part": [total.ravel().tolist()]})
+    parts = items.select("features").mapInArrow(run, "part array<double>")
+    sums = parts.select(F.posexplode("part").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("x"))
+    return np.array([r.x for r in sums.orderBy("at").collect()] or [0.0] * rank ** 2).reshape(rank, rank)
+
+
+def fold_in(counts: DataFrame, items: DataFrame, rank: int, penalty: float) -> DataFrame:
+    """(user_id, features): the factors that the plays in ``counts`` (user_id, item_code, plays) give
+    their users while the item factors ``items`` (code, features) stay as they are.
+
+    It is the closed-form user step of the factorisation, so users unknown at the fit get factors as
+    well and known ones follow their newest plays. Items without factors don't count; a user
+    with none else has no row. A user's pairs must be bounded, as in a capped history.
+    """
+    gram = _gram(items, rank)
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for plays, vectors in zip(batch.column("plays").to_pylist(), batch.column("vectors")):
+                rows = np.asarray(vectors.values.flatten(), np.float64).reshape(-1, rank)
+                weight = np.array(plays) - 1.0 + 1e-6
+                left = gram + (rows.T * weight) @ rows + penalty * len(rows) * np.eye(rank)
+                out.append(np.linalg.solve(left, rows.T @ (1.0 + weight)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("user_id"), pa.array(out, pa.list_(pa.float32()))], ["user_id", "features"])
+    known = counts.join(items.select(F.col("code").alias("item_code"), "features"), "item_code")
+    lists = known.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("item_code", "plays", "features"))).alias("_r"))
+    return lists.select("user_id", F.col("_r.plays").alias("plays"), F.col("_r.features").alias("vectors")).mapInArrow(
+        run, T.StructType([lists.schema["user_id"], T.StructField("features", T.ArrayType(T.FloatType()))]))
+
+
 def _select_top(S: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and column indices of the k largest finite entries per row, ties by lower column."""
     m = S.shape[1]
@@ -138,7 +183,11 @@ def top_k_by_factors(queries: DataFrame, candidates: DataFrame, n_codes: int, ra
     """
     spark = queries.sparkSession
     per_chunk = max(1, chunk_bytes // (rank * 8))
-    chunks, blocks = -(-n_codes // per_chunk), queries.count() // QUERY_BLOCK + 1
+    chunks, n = -(-n_codes // per_chunk), queries.count()
+    # Each query block receives a copy of every chunk, so blocks are as large as chunks; a small
+    # input is cut finer to keep all cores busy.
+    busy = min(-(-n // QUERY_BLOCK), -(-spark.sparkContext.defaultParallelism // max(chunks, 1)))
+    blocks = max(1, busy, -(-n // per_chunk))
     exclude = F.col("exclude") if "exclude" in queries.columns else F.array().cast("array<int>")
 
     def each(n: int):

@@ -31,7 +31,7 @@ def clean_catalog(spark: SparkSession, data_dir: str, publish_uri: str | None =
     st = stages_for(spark, data_dir)
     st.raw("catalog_names")
     tracks, plays = st.clean_tracks(), st.clean_plays()
-    st.stage("clean_report", lambda: orphan_play_count(spark, data_dir))
+    st.stage("clean_report", lambda: orphan_play_count(spark, st))
     prefix = publish_uri or spark.conf.get("spark.cadenza.publishUri", None) or st.path("published")
     publish_tables({"items": tracks, "events": plays}, prefix)
     return tracks
@@ -41,14 +41,15 @@ def apply_catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean catalogue after later deliveries, with what happened to each track; written."""
     st = stages_for(spark, data_dir)
     return st.stage("updated_catalogue", lambda: cleaning.apply_updates(
-        st.raw("tracks"), read_table(spark, table_path(data_dir, "catalog_updates"))))
+        st.raw("tracks"), read_table(spark, table_path(st.data_dir, "catalog_updates"))), reads=("catalog_updates",))
 
 
 def genre_cold_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre, how many catalogue tracks nobody played in the training period."""
-    played = read_table(spark, table_path(data_dir, "interactions")).where(
+    st = stages_for(spark, data_dir)
+    played = read_table(spark, table_path(st.data_dir, "interactions")).where(
         F.col("started_at") < F.lit(split.TRAIN_END.isoformat(sep=" ")).cast("timestamp_ntz"))
-    return popularity.cold_tracks_by_tag(apply_catalog_updates(spark, data_dir), played)
+    return popularity.cold_tracks_by_tag(apply_catalog_updates(spark, st), played)
 
 
 def clean_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def merge_live_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean play log with the live plays folded in, written for the next training run."""
     st = stages_for(spark, data_dir)
     return st.stage("merged_plays", lambda: cleaning.append_live_plays(
-        st.clean_plays(), dedup_live_plays(st.raw("live_plays")), st.raw("interactions"), st.clean_tracks()))
+        st.clean_plays(), dedup_live_plays(st.raw("live_plays")), st.raw("interactions"), st.clean_tracks()),
+        reads=("live_plays",))
 
 
 def split_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def top_popular_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tracks_named(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played tracks with their names as stored."""
     st = stages_for(spark, data_dir)
-    top = top_popular_tracks(spark, data_dir).where(F.col("rank") <= 10)
+    top = top_popular_tracks(spark, st).where(F.col("rank") <= 10)
     named = popularity.attach_names(top, st.raw("catalog_names"), "track", "item_id")
     return named.select("rank", "item_id", "listenings", "name")
 

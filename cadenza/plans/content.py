@@ -29,7 +29,7 @@ def signature_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stages_for(spark, data_dir)
 
     def build():
-        table, rows = content.signature_vectors(st.clean_tracks(), bm25_genre_weights(spark, data_dir),
+        table, rows = content.signature_vectors(st.clean_tracks(), bm25_genre_weights(spark, st),
                                                 NEIGHBOURS)
         return content.signature_neighbors(table, rows, NEIGHBOURS)
     return st.stage("signature_neighbors", build)
@@ -39,7 +39,7 @@ def content_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 tracks with the most similar genre profile for each clean track."""
     st = stages_for(spark, data_dir)
     sig = st.clean_tracks().select("item_id", content.signature(F.col("genres")).alias("sig"))
-    return sig.join(signature_neighbors(spark, data_dir), "sig").select(
+    return sig.join(signature_neighbors(spark, st), "sig").select(
         "item_id", "neighbor_id", "sim", "rank")
 
 
@@ -49,6 +49,19 @@ def colistened_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.stage("colistened", lambda: content.colistened(st.history(), COLISTENED))
 
 
+def colistened_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history user's 30 best unseen tracks by the plays of tracks that share listeners
+    with them (written)."""
+    st = stages_for(spark, data_dir)
+
+    def build():
+        neighbors = colistened_tracks(spark, st).select(
+            "item_id", F.col("similar_item_id").alias("neighbor_id"), F.col("score").alias("sim"))
+        counts = features.interaction_counts(st.history()).select("user_id", "item_id", "plays")
+        return content.recommend_from_neighbors(counts, neighbors, st.history(), CANDIDATES)
+    return st.stage("colistened_candidates", build)
+
+
 def recommend_by_content(history: DataFrame, tracks: DataFrame, neighbors: DataFrame) -> DataFrame:
     """Each user's 30 best unseen tracks by the plays of tracks with a similar genre profile.
 
@@ -71,7 +84,7 @@ def content_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     st = stages_for(spark, data_dir)
     out = st.stage("content_candidates", lambda: recommend_by_content(
-        st.history(), st.clean_tracks(), signature_neighbors(spark, data_dir)))
+        st.history(), st.clean_tracks(), signature_neighbors(spark, st)))
     st.stage("content_recs", lambda: out, schema=schemas.SCORES)
     return out
 
@@ -79,7 +92,7 @@ def content_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content candidates marked 1 when the user played the track in the label period."""
     st = stages_for(spark, data_dir)
-    cands = content_candidates(spark, data_dir).select("user_id", "item_id", "score")
+    cands = content_candidates(spark, st).select("user_id", "item_id", "score")
     return ranking.label_candidates(cands, st.part("labels"))
 
 
@@ -92,4 +105,4 @@ def sample_negatives(spark: SparkSession, data_dir: str, n: int = 4, seed: int =
 def content_candidate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics at 10 of the content candidates of holdout users."""
     st = stages_for(spark, data_dir)
-    return evaluate_lists(st, content_candidates(spark, data_dir))
+    return evaluate_lists(st, content_candidates(spark, st))

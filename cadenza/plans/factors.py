@@ -30,7 +30,7 @@ def als_model(spark: SparkSession, data_dir: str) -> ALSModel:
     def build():
         path = st.path("als_model")
         if not st.done(path):
-            model = factors.fit_als(user_item_counts(spark, data_dir), RANK, ITERATIONS, REG)
+            model = factors.fit_als(user_item_counts(spark, st), RANK, ITERATIONS, REG)
             model.write().overwrite().save(path)
             st.mark_done(path)
         return ALSModel.load(path)
@@ -45,33 +45,43 @@ def _n_items(item_codes: DataFrame) -> int:
 def item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(code, features) of the fitted item factors, written."""
     st = stages_for(spark, data_dir)
-    return st.stage("item_factors", lambda: als_model(spark, data_dir).itemFactors.select(
+    return st.stage("item_factors", lambda: als_model(spark, st).itemFactors.select(
         F.col("id").alias("code"), "features"))
 
 
 def user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """(code, features) of the fitted user factors, written."""
     st = stages_for(spark, data_dir)
-    return st.stage("user_factors", lambda: als_model(spark, data_dir).userFactors.select(
+    return st.stage("user_factors", lambda: als_model(spark, st).userFactors.select(
         F.col("id").alias("code"), "features"))
 
 
-def recommend_by_factors(history: DataFrame, users: DataFrame, items: DataFrame, user_codes: DataFrame,
-                         item_codes: DataFrame, k: int, out_path: str, rank: int = RANK) -> DataFrame:
+def named_users(users: DataFrame, user_codes: DataFrame) -> DataFrame:
+    """(user_id, features) of factors known by code."""
+    return users.join(user_codes, "code").select(F.col("id").alias("user_id"), "features")
+
+
+def fit_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row, the penalty per rating of the fit; folding in new plays needs the same."""
+    st = stages_for(spark, data_dir)
+    return st.stage("als_penalty", lambda: spark.createDataFrame(
+        [(factors.row_penalty(user_item_counts(spark, st), REG),)], "penalty double"))
+
+
+def recommend_by_factors(history: DataFrame, users: DataFrame, items: DataFrame, item_codes: DataFrame,
+                         k: int, out_path: str, rank: int = RANK) -> DataFrame:
     """(user_id, item_id, score, rank): the ``k`` tracks outside each user's history with the
-    highest predicted preference, for the history users that the factorisation knows.
+    highest predicted preference, for the history users that have factors.
 
-    ``users`` and ``items`` hold (code, features), the dictionaries (id, code). Working rows
-    are written to ``out_path``.
+    ``users`` holds (user_id, features), ``items`` (code, features), ``item_codes`` (id, code).
+    Working rows are written to ``out_path``.
     """
-    by_code = user_codes.select(F.col("code").cast("long").alias("qid"), F.col("id").alias("user_id"))
     tracks = item_codes.select("code", F.col("id").alias("item_id"))
     seen = history.select("user_id", "item_id").join(tracks, "item_id", "left").groupBy("user_id").agg(
         F.collect_set("code").alias("exclude"))
-    queries = (users.select(F.col("code").cast("long").alias("qid"), "features").join(by_code, "qid")
-               .join(seen, "user_id").select("qid", "features", "exclude"))
+    queries = users.join(seen, "user_id").select(F.col("user_id").alias("qid"), "features", "exclude")
     top = factors.top_k_by_factors(queries, items, _n_items(item_codes), rank, k, out_path)
-    return top.join(by_code, "qid").join(tracks, "code").select("user_id", "item_id", "score", "rank")
+    return top.withColumnRenamed("qid", "user_id").join(tracks, "code").select("user_id", "item_id", "score", "rank")
 
 
 def als_personal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +91,7 @@ def als_personal_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     st = stages_for(spark, data_dir)
     return st.stage("als_candidates", lambda: recommend_by_factors(
-        st.history(), user_factors(spark, data_dir), item_factors(spark, data_dir), st.user_codes(),
+        st.history(), named_users(user_factors(spark, st), st.user_codes()), item_factors(spark, st),
         st.item_codes(), PERSONAL, st.path("als_topk")), schema=schemas.SCORES)
 
 
@@ -94,15 +104,15 @@ def tune_factorisation(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stages_for(spark, data_dir)
 
     def build():
-        counts, truth = user_item_counts(spark, data_dir), st.part("labels").select("user_id", "item_id")
+        counts, truth = user_item_counts(spark, st), st.part("labels").select("user_id", "item_id")
         judged = metrics.restrict_audience(st.history(), truth)
         rows = []
         for rank in TUNED_FACTORS:
             for reg in TUNED_REGULARISATION:
                 model = factors.fit_als(counts, rank, ITERATIONS, reg)
                 users, items = (f.withColumnRenamed("id", "code") for f in (model.userFactors, model.itemFactors))
-                lists = recommend_by_factors(judged, users, items, st.user_codes(), st.item_codes(), 10,
-                                             st.path(f"tuning_topk_{rank}_{reg}"), rank)
+                lists = recommend_by_factors(judged, named_users(users, st.user_codes()), items,
+                                             st.item_codes(), 10, st.path(f"tuning_topk_{rank}_{reg}"), rank)
                 found = metrics.evaluate(lists, truth, judged, F.lit(1), distinct=True).select(
                     "precision_at_10", "recall_at_10", "users").first()
                 rows.append((rank, reg, *found))
@@ -123,9 +133,9 @@ def als_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build():
         codes = st.item_codes()
-        queries = (codes.join(item_factors(spark, data_dir), "code", "left")
+        queries = (codes.join(item_factors(spark, st), "code", "left")
                    .select(F.col("code").cast("long").alias("qid"), "features"))
-        found = factors.top_k_by_factors(queries, item_factors(spark, data_dir), _n_items(codes), RANK,
+        found = factors.top_k_by_factors(queries, item_factors(spark, st), _n_items(codes), RANK,
                                          SIMILAR, st.path("similar_topk"), normalize=True)
         top = factors.with_own_item(found, queries, SIMILAR)
         ids = codes.select(F.col("code").cast("long").alias("qid"), F.col("id").alias("item_id"))

@@ -66,8 +66,9 @@ def user_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_genre_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the catalogue's genres each user has played."""
-    vocab = profile.cardinality(stages_for(spark, data_dir).clean_tracks(), "genres")
-    return features.user_tag_ratio(user_genre_counts(spark, data_dir), vocab)
+    st = stages_for(spark, data_dir)
+    vocab = profile.cardinality(st.clean_tracks(), "genres")
+    return features.user_tag_ratio(user_genre_counts(spark, st), vocab)
 
 
 def user_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def user_unique_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve per-user ranker features (written)."""
     st = stages_for(spark, data_dir)
-    vocab = profile.cardinality(stages_for(spark, data_dir).clean_tracks(), "genres")
+    vocab = profile.cardinality(st.clean_tracks(), "genres")
     return st.stage("user_features", lambda: features.user_features(
         st.history(), st.clean_tracks(), st.history_max_time(), vocab))
 

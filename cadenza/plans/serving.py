@@ -52,7 +52,7 @@ def online_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def offline_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request answered from the user's served list or from the popular list."""
     st = stages_for(spark, data_dir)
-    popular = top_popular_tracks(spark, data_dir)
+    popular = top_popular_tracks(spark, st)
     return lists.offline_lists(_requests(st), st.raw("served_recs"), popular)
 
 
@@ -68,7 +68,7 @@ def blended_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     recent = lists.recent_for_requests(_live(st), wanted)
     online = lists.online_lists(recent, st.raw("served_similar"), keys=("user_id", "k"), k_col="k")
     online_req = requests.join(online, ["user_id", "k"]).select("request_id", "k", "rank", "item_id")
-    offline = lists.offline_lists(requests, st.raw("served_recs"), top_popular_tracks(spark, data_dir))
+    offline = lists.offline_lists(requests, st.raw("served_recs"), top_popular_tracks(spark, st))
     offline_req = offline.join(requests.select("request_id", "k"), "request_id").select(
         "request_id", "k", "rank", "item_id")
     blended = lists.blend_lists(online_req, offline_req, "request_id", "k")
@@ -86,13 +86,13 @@ def list_uptake_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users go on to play a track of the list they asked for, by source and position."""
     st = stages_for(spark, data_dir)
     requests = st.raw("rec_requests").dropDuplicates(["request_id"])
-    return lists.uptake_by_position(offline_lists(spark, data_dir), requests, st.raw("live_plays"))
+    return lists.uptake_by_position(offline_lists(spark, st), requests, st.raw("live_plays"))
 
 
 def pack_lists_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's served list as one ordered array row (written as an export table)."""
     st = stages_for(spark, data_dir)
-    return st.stage("packed_lists", lambda: lists.pack_lists(st.raw("served_recs")))
+    return st.stage("packed_lists", lambda: lists.pack_lists(st.raw("served_recs")), reads=("served_recs",))
 
 
 def compact_served_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +101,9 @@ def compact_served_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     st = stages_for(spark, data_dir)
     rows = []
     for name in ("served_recs", "served_similar"):
-        table = read_table(spark, table_path(data_dir, name))
+        table = read_table(spark, table_path(st.data_dir, name))
         types = profile.narrow_types(table)
-        st.stage(f"compact_{name}", lambda: profile.downcast_numeric(table, types))
+        st.stage(f"compact_{name}", lambda: profile.downcast_numeric(table, types), reads=(name,))
         rows += [(name, column, *kinds) for column, kinds in types.items()]
     return spark.createDataFrame(
         rows, "table_name string, column_name string, stored_type string, narrow_type string")

@@ -4,10 +4,12 @@ Each stage is written as Parquet under a folder of the shared checkpoint folder
 back. Later stages start from the written table, so lineage stays short, a lost executor
 only re-runs the current stage, and several reports reuse one cleaning and split.
 
-The folder is keyed by the location, size and time of every input file, as Spark lists
-them, and the code version. The key is worked out anew on each call, so changed input is
-never answered from old tables. A stage is reused only when its write committed
-(``_SUCCESS``); a rerun of the job, in this session or a later one, skips such stages.
+The folder is keyed by the location, size and time of the catalogue's and the play log's files,
+as Spark lists them, and the code version; a stage that reads other tables is keyed by their files
+as well. So changed input is never answered from old tables, and new live plays leave the tables
+and models made from the play log alone. The files are listed once per query: a job that calls
+another passes its :class:`Stages` on in place of the folder. A stage is reused only when its write
+committed (``_SUCCESS``); a rerun of the job, in this session or a later one, skips such stages.
 """
 
 from __future__ import annotations
@@ -27,10 +29,12 @@ from pyspark.sql import functions as F
 from cadenza.operators import cleaning, split
 from cadenza.operators.dictionary import encode, id_dictionary
 from cadenza.session import shared_dir
+from cadenza.sources.schemas import CATALOG_UPDATES_TABLE, RAW_TABLES
 from cadenza.sources.tables import read_raw, write_scores, write_table
 
 HISTORY_CAP = 100
 MIN_TRAIN_PLAYS = 5
+TRAINING_TABLES = ("interactions", "tracks")
 
 _REGISTRY: dict[tuple[str, str], "Stages"] = {}
 _LOCK = threading.Lock()
@@ -39,9 +43,12 @@ _LOCK = threading.Lock()
 class Stages:
     """Lazily built, written and memoised stage tables for one input folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, key: str):
+    def __init__(self, spark: SparkSession, data_dir: str, files: dict[str, str]):
         self.spark = spark
         self.data_dir = data_dir
+        self._files = files
+        key = _digest(_code_version(), data_dir, *(files.get(name, "") for name in TRAINING_TABLES))
+        self.training_key = key
         self.out_dir = posixpath.join(shared_dir(spark).rstrip("/"), "cadenza", f"stages-{key}")
         self._tables: dict[str, DataFrame] = {}
         self._objects: dict[str, object] = {}
@@ -64,9 +71,12 @@ class Stages:
             return False
 
     def stage(self, name: str, build: Callable[[], DataFrame],
-              partition_by: list[str] | None = None, schema=None) -> DataFrame:
+              partition_by: list[str] | None = None, schema=None, reads: tuple[str, ...] = ()) -> DataFrame:
         """Write ``build()`` once as stage ``name`` (cast to ``schema`` when given, as
-        for the fixed (id, id, float) serving tables) and return the written table."""
+        for the fixed (id, id, float) serving tables) and return the written table.
+        ``reads`` names the input tables besides the catalogue and the play log."""
+        if reads:
+            name = f"{name}-{_digest(*(self._files.get(table, '') for table in reads))}"
         with self._lock:
             if name not in self._tables:
                 path = self.path(name)
@@ -137,33 +147,43 @@ class Stages:
         return self.history().select(F.max("started_at")).scalar()
 
 
+def _digest(*parts: str) -> str:
+    return hashlib.sha1(" ".join(parts).encode()).hexdigest()[:16]
+
+
 @lru_cache(maxsize=1)
 def _code_version() -> str:
-    """Digest of this package's sources: stage tables of other code are not reused."""
+    """Digest of the sources that stage tables depend on: tables of other code are not reused."""
     digest = hashlib.sha1()
     root = Path(__file__).resolve().parent.parent
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.relative_to(root).as_posix().encode())
-        digest.update(path.read_bytes())
+    for folder in ("functions", "operators", "plans", "sources"):
+        for path in sorted((root / folder).rglob("*.py")):
+            digest.update(path.relative_to(root).as_posix().encode())
+            digest.update(path.read_bytes())
     return digest.hexdigest()
 
 
-def stage_key(spark: SparkSession, data_dir: str) -> str:
-    """Key of an input folder: its location, its files' sizes and times, the code version.
+def table_files(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """For each table of an input folder, a digest of its files' paths, sizes and times.
 
     Spark lists the files, so every kind of path is treated alike; no file is opened.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
-             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")))
-    state = files.agg(F.count(F.lit(1)), F.sum("h")).first()
-    return hashlib.sha1(f"{_code_version()} {data_dir} {state[0]} {state[1]}".encode()).hexdigest()[:16]
-
-
-def stages_for(spark: SparkSession, data_dir: str) -> Stages:
-    """The memoised stages of ``data_dir`` as its files are now."""
-    key = stage_key(spark, data_dir)
-    known = (spark.sparkContext.applicationId, key)
+    names = "|".join([*RAW_TABLES, CATALOG_UPDATES_TABLE])
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        posixpath.join(data_dir.rstrip("/"), "{" + names.replace("|", ",") + "}.parquet"))
+    states = listed.groupBy(F.regexp_extract("path", rf"/({names})\.parquet", 1).alias("name")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"))
+    return {r.name: f"{r.n} {r.h}" for r in states.collect()}
+
+
+def stages_for(spark: SparkSession, data_dir: str | Stages) -> Stages:
+    """The memoised stages of an input folder as its files are now, or the given stages."""
+    if isinstance(data_dir, Stages):
+        return data_dir
+    files = table_files(spark, data_dir)
+    known = (spark.sparkContext.applicationId, _digest(data_dir, *(f"{k}={v}" for k, v in sorted(files.items()))))
     with _LOCK:
         if known not in _REGISTRY:
-            _REGISTRY[known] = Stages(spark, data_dir, key)
+            _REGISTRY[known] = Stages(spark, data_dir, files)
         return _REGISTRY[known]

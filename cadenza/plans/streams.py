@@ -57,7 +57,7 @@ def refresh_blended_lists_stream(spark: SparkSession, data_dir: str) -> DataFram
     run = job_dir(spark, "refresh-lists")
     out = refresh.run_refresh(
         spark, live_play_stream(spark, table_path(data_dir, "live_plays")),
-        st.raw("served_similar"), st.raw("served_recs"), top_popular_tracks(spark, data_dir),
+        st.raw("served_similar"), st.raw("served_recs"), top_popular_tracks(spark, st),
         posixpath.join(run, "table"), posixpath.join(run, "checkpoint"))
     return out.select("user_id", "rank", "item_id")
 

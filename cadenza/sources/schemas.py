@@ -65,6 +65,7 @@ RAW_TABLES = {
     "served_recs": SERVED_RECS,
     "served_similar": SERVED_SIMILAR,
 }
+CATALOG_UPDATES_TABLE = "catalog_updates"
 
 # Fixed (id, id, float) schema of candidate and neighbour tables written for serving.
 SCORES = T.StructType([

@@ -6,12 +6,13 @@ import math
 import os
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from cadenza.operators import factors as factor_steps
 from cadenza.operators import ranking
 from cadenza.plans import factors
 from cadenza.plans import ranking as ranking_plans
+from cadenza.plans.features import user_item_counts
 from cadenza.plans.stages import stages_for
 
 
@@ -49,21 +50,27 @@ def test_similar_tracks_laws(spark, small):
     assert sim.select("item_id").distinct().count() == st.clean_tracks().count()
 
 
-def test_ranker_probabilities_loss_and_reload(spark, small, tmp_path):
+def test_ranker_probabilities_and_loss(spark, small, tmp_path):
     train = ranking_plans.ranker_training_set(spark, small)
-    assert set(ranking.FEATURES) <= set(train.columns)
-    model = ranking.fit_ranker(train, iterations=15)
-    scored = ranking.score_candidates(model, train).select("user_id", "item_id", "probability")
-    probs = [r.probability for r in scored.collect()]
-    assert probs and all(0.0 <= p <= 1.0 for p in probs)
-    curve = ranking.learning_curve(model, train)
+    model = ranking.fit_ranker(train, str(tmp_path / "ranker"), iterations=15)
+    scored = ranking.score_candidates(model, train).select("target", "probability").collect()
+    assert scored and all(0.0 <= r.probability <= 1.0 for r in scored)
+    curve = [r.logloss for r in ranking.learning_curve(model, train).orderBy("round").collect()]
     assert len(curve) == 15 and all(v > 0 for v in curve) and curve[-1] < curve[0]
-    path = str(tmp_path / "ranker")
-    model.write().overwrite().save(path)
-    again = ranking.score_candidates(PipelineModel.load(path), train).select(
-        "user_id", "item_id", F.col("probability").alias("p2"))
-    worst = scored.join(again, ["user_id", "item_id"]).agg(F.max(F.abs(F.col("probability") - F.col("p2")))).first()[0]
-    assert worst == 0.0
+    direct = -sum(math.log(r.probability if r.target else 1 - r.probability) for r in scored) / len(scored)
+    assert curve[-1] == pytest.approx(direct)
+    assert curve == pytest.approx([r.logloss for r in model.orderBy("round").collect()])
+
+
+def test_folding_in_the_training_plays_gives_the_fitted_factors(spark, small):
+    st = stages_for(spark, small)
+    counts = user_item_counts(spark, small)
+    found = factor_steps.fold_in(counts, factors.item_factors(spark, small), factors.RANK,
+                                 factors.fit_penalty(spark, small).first()[0])
+    fitted = factors.named_users(factors.user_factors(spark, small), st.user_codes()).withColumnRenamed("features", "f")
+    rows = found.join(fitted, "user_id").collect()
+    assert len(rows) == fitted.count() > 0
+    assert max(abs(a - b) for r in rows for a, b in zip(r.features, r.f)) < 1e-4
 
 
 def _planted_tables(folder: str) -> None:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators import metrics, ranking
-from cadenza.plans import artifacts, factors
+from cadenza.operators import metrics, ranking, trees
+from cadenza.plans import artifacts, factors, stages
 from cadenza.plans import ranking as jobs
 from cadenza.plans.catalogue import holdout_audience
 from cadenza.plans.stages import stages_for
@@ -73,7 +74,7 @@ def test_metrics_equal_those_computed_directly(spark, small):
 
 def test_saved_models_are_loaded_whole(spark, small):
     report = artifacts.model_artifacts_roundtrip(spark, small, ROUNDS).collect()
-    assert len(report) == 8 and all(r.identical and r.saved == r.loaded > 0 for r in report)
+    assert len(report) == 9 and all(r.identical and r.saved == r.loaded > 0 for r in report)
 
 
 def test_nightly_lists_come_from_the_saved_models(spark, small, tmp_path):
@@ -87,11 +88,68 @@ def test_nightly_lists_come_from_the_saved_models(spark, small, tmp_path):
     finally:
         spark.conf.unset("spark.cadenza.modelDir")
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
-    history = spark.read.parquet(st.path("nightly_history"))
+    history = artifacts.nightly_history(spark, small)
     users = lists_are_ranked(first, history, st.clean_tracks())
     assert {r.user_id for r in st.history().select("user_id").distinct().collect()} <= users
 
 
+def copied_tables(source, folder):
+    for name in ("tracks", "interactions", "live_plays"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
+
+
+def test_new_live_plays_change_the_lists_without_a_fit(spark, small, tmp_path, monkeypatch):
+    copied_tables(small, tmp_path)
+    before = artifacts.refresh_offline_lists(spark, str(tmp_path), ROUNDS)
+    for module, name in ((trees, "fit_trees"), (factors.factors, "fit_als")):
+        monkeypatch.setattr(module, name, lambda *a, **b: pytest.fail("fitted again"))
+    # Invented plays: 20 further plays of one track by a listener the models don't know.
+    plays = spark.read.parquet(str(tmp_path / "live_plays.parquet"))
+    track = plays.join(stages_for(spark, small).clean_tracks(), "item_id", "left_semi").first().item_id
+    newest = plays.agg(F.max("seq")).first()[0]
+    extra = spark.range(1, 21).select((F.lit(newest) + F.col("id")).alias("seq"), F.lit(999_999_999).alias("user_id"),
+                                      F.lit(track).alias("item_id"), F.lit(plays.first().received_at).alias("received_at"))
+    plays.unionByName(extra).coalesce(1).write.parquet(str(tmp_path / "more"))
+    part, = (tmp_path / "more").glob("part-*.parquet")
+    shutil.copy(part, tmp_path / "live_plays.parquet")
+    after = artifacts.refresh_offline_lists(spark, str(tmp_path), ROUNDS)
+    assert before.where("user_id = 999999999").isEmpty()
+    assert after.where("user_id = 999999999").count() > 30      # both sources propose tracks
+
+
+def test_files_are_listed_once_per_query(spark, small, monkeypatch):
+    calls = []
+    listing = stages.table_files
+    monkeypatch.setattr(stages, "table_files", lambda *a: calls.append(a) or listing(*a))
+    jobs.evaluate_recommenders(spark, small, ROUNDS)
+    assert len(calls) == 1
+
+
+def test_half_written_versions_are_not_read(spark, tmp_path):
+    root, table = str(tmp_path / "models"), spark.range(3)
+    assert artifacts.load_artifacts(spark, root) is None
+    artifacts.save_artifacts(spark, {"a": table}, root, "x")
+    table.write.parquet(f"{root}/versions/stopped/a")           # a run that ended before its manifest row
+    assert set(artifacts.load_artifacts(spark, root)) == {"a"}
+    assert artifacts.load_artifacts(spark, root, "y") is None
+    artifacts.save_artifacts(spark, {"a": spark.range(5)}, root, "y")
+    assert artifacts.load_artifacts(spark, root)["a"].count() == 5
+    assert artifacts.load_artifacts(spark, root, "x")["a"].count() == 3
+
+
+def test_three_sources(spark, small):
+    st = stages_for(spark, small)
+    lists = jobs.rerank_three_sources(spark, small, ROUNDS)
+    lists_are_ranked(lists, st.history(), st.clean_tracks())
+    rows = lists.collect()
+    assert all((r.als_score, r.cnt_score, r.colisten_score) != (None, None, None) for r in rows)
+    assert {r.colisten_score is None for r in rows} == {True, False}
+    recall = {r.source: r for r in jobs.candidate_source_recall(spark, small).collect()}
+    parts = [recall[s] for s in ("als", "content", "colistened")]
+    assert max(r.found for r in parts) <= recall["all"].found <= sum(r.found for r in parts)
+    assert recall["all"].only_here == recall["all"].found and len({r.pairs for r in recall.values()}) == 1
+
+
 def test_tuning_compares_all_settings(spark, small):
     rows = factors.tune_factorisation(spark, small).collect()
     assert len({(r.factors, r.regularisation) for r in rows}) == len(rows) == 9
