@@ -7,6 +7,7 @@ smallest result names it. When the next best is nearly as small, the answer is r
 
 from __future__ import annotations
 
+import random
 import re
 import sys
 from functools import partial
@@ -25,7 +26,7 @@ from cadenza.llm.common import read_input
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 UNKNOWN = "und"
-SAMPLE_ROWS = 120           # labelled texts per language, picked by hash; the model never grows beyond them
+SAMPLE_ROWS = 400           # labelled texts per language, picked by hash; the model never grows beyond them
 EXCERPT_CHARS = 2_000       # what one text gives to the sample
 SAMPLE_BYTES = 110_000
 LEVEL = 9
@@ -43,9 +44,18 @@ def normalised(text: str) -> bytes:
     return b" %s " % b" ".join(text.lower().encode().translate(LETTERS_ONLY).split())
 
 
+def _coders(samples: dict[str, bytes]) -> dict[str, zstandard.ZstdCompressor]:
+    return {lang: zstandard.ZstdCompressor(
+        level=LEVEL, write_content_size=False, write_dict_id=False,
+        dict_data=zstandard.ZstdCompressionDict(samples[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT))
+        for lang in sorted(samples)}
+
+
 def language_samples(labelled: DataFrame, key: str = "doc_id") -> dict[str, bytes]:
-    """For each ``lang`` of ``labelled``, up to ``SAMPLE_BYTES`` of its normalised texts.
+    """For each ``lang`` of ``labelled``, up to ``SAMPLE_BYTES`` of words from its texts.
 
+    The words are shuffled: a passage that texts of several languages share would otherwise draw
+    all of them to the language whose sample holds it.
     Rows without a language or a letter teach nothing. The sample is bounded for each language, so
     it may pass through the driver.
     """
@@ -54,19 +64,21 @@ def language_samples(labelled: DataFrame, key: str = "doc_id") -> dict[str, byte
         F.substring("text", 1, EXCERPT_CHARS).alias("text"))
     order = Window.partitionBy("lang").orderBy("pick", "text")
     rows = texts.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_ROWS).orderBy("lang", "n")
-    samples: dict[str, dict[bytes, None]] = {}
+    texts = {}
     for row in rows.collect():
         if LETTER.search(row.text):
-            samples.setdefault(row.lang, {})[normalised(row.text)] = None       # copies count once
-    return {lang: b"".join(parts)[:SAMPLE_BYTES] for lang, parts in samples.items()}
+            texts.setdefault(row.lang, {})[normalised(row.text)] = None       # copies count once
+    samples = {}
+    for lang, some in texts.items():
+        words = b"".join(some).split()
+        random.Random(0).shuffle(words)
+        samples[lang] = b" %s " % b" ".join(words)[:SAMPLE_BYTES]
+    return samples
 
 
 def _name_languages(batches, samples: dict[str, bytes], margin: float):
-    languages = sorted(samples)
-    coders = [zstandard.ZstdCompressor(
-        level=LEVEL, write_content_size=False, write_dict_id=False,
-        dict_data=zstandard.ZstdCompressionDict(samples[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-        for lang in languages]
+    coders = _coders(samples)
+    languages, coders = list(coders), list(coders.values())
     for batch in batches:
         names, scores, accepted = [], [], []
         for text in batch.column(1).to_pylist():
