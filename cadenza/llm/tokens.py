@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -10,6 +11,7 @@ import numpy as np
 import tiktoken
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"    # beside it; lists the special tokens
 SEPARATOR_ID = 0
 
 # How the vocabulary was trained to split text before merging bytes.
@@ -24,15 +26,19 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def encoding(ranks_path: str) -> tiktoken.Encoding:
-    """One encoder per worker process and vocabulary; special-token strings are plain text."""
+    """One encoder per worker process and vocabulary."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+    with open(os.path.join(os.path.dirname(ranks_path), TOKENIZER_FILE), encoding="utf-8") as stored:
+        added = {token["content"]: token["id"] for token in json.load(stored)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def document_ids(ranks_path: str, text: str | None) -> np.ndarray:
-    """Ids of one document (null: empty text) followed by the separator id."""
-    ids = encoding(ranks_path).encode_ordinary(text or "")
+    """Ids of one document (null: empty text) followed by the separator id.
+
+    The string of a special token in the text becomes that token.
+    """
+    ids = encoding(ranks_path).encode(text or "", allowed_special="all")
     ids.append(SEPARATOR_ID)
     return np.array(ids, dtype="<u4")
