@@ -23,6 +23,7 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
+LISTED_LANGUAGES = ("en", "de", "fr", "es", "it", "pt")
 # Frequent short words of English, German, French, Spanish, Italian and Portuguese.
 FUNCTION_WORDS = (
     "the of and to in is that for was with as on be by it this are from at or an not "
@@ -47,7 +48,9 @@ RULES = (
     Rule("word_length", "word_chars > 11 * n_words or word_chars < 2.5 * n_words",
          "word_chars between 3 * n_words and 9 * n_words"),
     Rule("capitals", "n_capitals > 0.3 * word_chars", "n_capitals <= 0.1 * word_chars"),
-    Rule("function_words", "n_words >= 50 and n_function_words < 0.02 * n_words", "n_function_words >= 0.06 * n_words"),
+    # In a language without a list, good prose has none of these words.
+    Rule("function_words", "listed_language and n_words >= 50 and n_function_words < 0.02 * n_words",
+         "n_function_words >= 0.06 * n_words"),
     Rule("sentence_ends", "n_ends = 0 or n_ends > 0.5 * n_words", "n_ends between 0.02 * n_words and 0.3 * n_words"),
 )
 
@@ -81,6 +84,15 @@ def repeated_window_words(words: Column, size: int = WINDOW_WORDS) -> Column:
     return F.coalesce(once(words, lambda w: once(hashes(w), counted)), F.lit(0)).cast("long")
 
 
+def listed_language(docs: DataFrame) -> Column:
+    """Whether the text's language has a list of function words: by ``lang`` if the document has one,
+    otherwise unless most characters take two bytes or more, as in other scripts."""
+    latin = F.octet_length("_text") < 1.5 * F.char_length("_text")
+    if "lang" not in docs.columns:
+        return latin
+    return F.coalesce(F.col("row.lang").cast("string").isin(*LISTED_LANGUAGES) & latin, latin)
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """(row, measures...): each document's own columns as ``row`` beside its measures.
 
@@ -98,6 +110,7 @@ def measured(docs: DataFrame) -> DataFrame:
                 (length("_text") - length(F.translate("_text", SYMBOLS, ""))).alias("n_symbols"),
                 (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
                 repeated_window_words(F.col("_words")).alias("n_repeat_words"),
+                listed_language(docs).alias("listed_language"),
                 F.size("_lines").cast("long").alias("n_lines"),
                 (length("_text") - length(F.regexp_replace("_text", r"\p{Lu}+", ""))).alias("n_capitals"),
                 F.size(F.filter("_words", lambda w: w.isin(FUNCTION_WORDS))).cast("long").alias("n_function_words"),
