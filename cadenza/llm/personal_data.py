@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.common import materialise, read_input
-from cadenza.llm.spans import Span, digest, joined
+from cadenza.llm.spans import Span, digest, furthest_end, joined
 
 # Each pattern takes a whole run of characters at once, so long runs cost linear time.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
@@ -61,10 +61,10 @@ def labelled_values(text: str, known: list[Span]) -> list[tuple[str, str, int, i
     """(label, value, start, end, whether a known form) for values that stand behind a label."""
     if not (":" in text or "=" in text or "#" in text):
         return []
-    out = []
+    out, reach = [], furthest_end((a, b) for _, a, b in known)
     for m in LABELLED.finditer(text):
         start, end = m.span(3)
-        seed = any(a <= start < b for _, a, b in known)
+        seed = start < reach(start)
         if seed or DIGIT.search(m[3]):
             out.append((f"{m[1]} {m[2] or ''}".strip().lower(), m[3].rstrip("."), start, end - (m[3][-1] == "."), seed))
     return out

@@ -2,7 +2,7 @@
 
 Key assignments, access key ids and long hexadecimal strings are found by their form. Other
 values count if they stand where a credential is expected ("pwd is ...", "login: ...") and are
-costly to guess. The cost is the cheapest way to put the value together from common words,
+costly to guess. Ordinary words, however long, and addresses are none. The cost is the cheapest way to put the value together from common words,
 dates, repeats, keyboard walks and single characters, found by dynamic programming.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.common import read_input
-from cadenza.llm.spans import Span, digest, joined
+from cadenza.llm.spans import Span, digest, furthest_end, joined
 
 ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                       re.IGNORECASE | re.ASCII)
@@ -31,6 +31,11 @@ CONTEXT = re.compile(r"""(?:(?:password|passwd|secret|token|api[_-]?key|(?<![A-Z
 KINDS = ("assign", "access", "hex", "guess")
 MIN_COST = 9.5          # a value counts from 10 ** MIN_COST guesses on; random ones of 8 characters reach it
 REDACTED = "[secret]"
+WORD_PAIRS = 0.6        # share of usual letter pairs from which letters count as a word
+NO_VOWEL = re.compile("[^aeiouy]{5}")
+SIGNS = re.compile(r"[-_/.:!?()\[\]{}*’–—…]+")
+# A web address without a password in it, or an e-mail address.
+ADDRESS = re.compile(r"(?:[a-z][a-z0-9+.-]*://|www\.)(?![^/?#]*:[^/?#]*@)|[^@\s:]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+\.?$", re.IGNORECASE)
 
 # Common words and names in passwords, most frequent first; the place in the list is the guess cost.
 COMMON_WORDS = (
@@ -90,6 +95,28 @@ def guess_cost(value: str) -> float:
     return cost[-1]
 
 
+def is_word(value: str) -> bool:
+    """Whether letters alone, in the case of a word, follow each other as they do in words.
+
+    Someone who guesses tries all words of a language first, long ones too.
+    """
+    if not value.isalpha() or not (value[1:].islower() or len(value) == 1 or value.isupper()):
+        return False
+    lower = value.lower()
+    if not lower.isascii():
+        return True         # the letter pairs are those of unaccented words
+    usual = sum(a + b in LETTER_PAIRS for a, b in zip(lower, lower[1:]))
+    return len(lower) < 4 or usual >= WORD_PAIRS * (len(lower) - 1) and not NO_VOWEL.search(lower)
+
+
+def is_plain(value: str) -> bool:
+    """Whether ``value`` is a word, words joined by signs as in prose and paths, or an address."""
+    if ADDRESS.match(value):
+        return True
+    parts = [part for part in SIGNS.split(value) if part]
+    return all(map(is_word, parts))
+
+
 def without_closing(value: str) -> str:
     """``value`` without brackets at its end that were opened before it."""
     while value and value[-1] in ")]}" and value.count(value[-1]) > value.count("([{"[")]}".index(value[-1])]):
@@ -105,11 +132,11 @@ def secret_spans(text: str) -> list[tuple[Span, int]]:
     if "AKIA" in text:
         found += [(("access", *m.span()), m.start()) for m in ACCESS_ID.finditer(text)]
     found += [(("hex", *m.span()), m.start()) for m in HEX.finditer(text)]
-    known = [(start, span[2]) for span, start in found]
+    reach = furthest_end((start, span[2]) for span, start in found)
     for m in CONTEXT.finditer(text):
         start, end = m.start(1), m.start(1) + len(without_closing(m[1]))
         # A known form may hold only a part of the value; then the whole value counts as well.
-        if not any(a <= start and end <= b for a, b in known) and guess_cost(text[start:end]) >= MIN_COST:
+        if reach(start) < end and not is_plain(text[start:end]) and guess_cost(text[start:end]) >= MIN_COST:
             found.append((("guess", start, end), start))
     return sorted(found, key=lambda f: (f[0][1], KINDS.index(f[0][0])))
 
