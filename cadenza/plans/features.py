@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import features, profile
-from cadenza.plans.stages import stages_for
+from cadenza.plans.stages import HISTORY_CAP, MIN_TRAIN_PLAYS, stages_for
+from cadenza.session import new_run_dir
+from cadenza.streaming import feature_state
 
 
 def user_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +92,33 @@ def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         st.history(), st.clean_tracks(), st.history_max_time(), vocab))
 
 
+def update_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track features after the live plays, with the user features written beside them.
+
+    The stored state starts with the play log; then each day of live plays that it lacks is added
+    in a run of its own. ``spark.cadenza.featureDir`` names the folder in which the state is kept
+    between calls; without it each change of the input starts afresh.
+    """
+    from cadenza.plans.catalogue import merge_live_plays
+
+    st = stages_for(spark, data_dir)
+
+    def build() -> DataFrame:
+        folder = spark.conf.get("spark.cadenza.featureDir", None) or new_run_dir(spark, "feature-state")
+        plays = merge_live_plays(spark, st)
+        live = plays.where("source = 'live'").withColumn("day", F.to_date("started_at"))
+        if "log" not in feature_state.added(spark, folder):
+            feature_state.add_plays(plays.where("source = 'log'"), "log", folder, HISTORY_CAP, MIN_TRAIN_PLAYS)
+        for row in live.select("day").distinct().orderBy("day").collect():
+            feature_state.add_plays(live.where(F.col("day") == row.day), f"{row.day}", folder, HISTORY_CAP, MIN_TRAIN_PLAYS)
+        history = feature_state.stored_history(spark, folder, MIN_TRAIN_PLAYS)
+        tracks, latest = st.clean_tracks(), history.select(F.max("started_at")).scalar()
+        st.stage("updated_user_features", lambda: features.user_features(
+            history, tracks, latest, profile.cardinality(tracks, "genres")), reads=("live_plays",))
+        return feature_state.track_features(feature_state.track_days(spark, folder))
+    return st.stage("updated_item_features", build, reads=("live_plays",))
+
+
 def genre_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily plays per genre over clean plays with a seven-row moving average."""
     st = stages_for(spark, data_dir)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators import metrics, popularity, ranking, trees
+from cadenza.operators import intervals, metrics, popularity, ranking, trees
 from cadenza.plans.content import colistened_candidates, content_candidates
 from cadenza.plans.evaluation import evaluate_lists
 from cadenza.plans.factors import als_personal_candidates
@@ -168,17 +168,31 @@ def reranked_metrics(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -
     return evaluate_lists(st, final.select("user_id", "item_id", "rank"))
 
 
+def _compared_lists(st: Stages, rounds: int) -> dict[str, DataFrame]:
+    """The first ten tracks that each recommender gives the holdout users."""
+    als = ranking.rerank(als_personal_candidates(st.spark, st).withColumnRenamed("score", "cb_score"), 10)
+    return {
+        "popular": metrics.popular_for_users(_audience(st), popularity.top_popular(st.part("train"), 10), 10),
+        "als": als,
+        "reranked": rerank_recommendations(st.spark, st, rounds),
+    }
+
+
 def evaluate_recommenders(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Precision, recall, coverage and novelty at 10 of the popular, ALS and re-ranked
     lists on holdout users, both counting modes."""
-    st = stages_for(spark, data_dir)
-    popular = popularity.top_popular(st.part("train"), 10)
-    pop = metrics.popular_for_users(_audience(st), popular, 10)
-    als = ranking.rerank(als_personal_candidates(spark, st).withColumnRenamed("score", "cb_score"), 10)
-    final = rerank_recommendations(spark, st, rounds)
-    out = None
-    for name, recs in (("popular", pop), ("als", als), ("reranked", final)):
+    st, out = stages_for(spark, data_dir), None
+    for name, recs in _compared_lists(st, rounds).items():
         part = evaluate_lists(st, recs.select("user_id", "item_id", "rank")).select(
             F.lit(name).alias("model"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def recommender_intervals(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """95% confidence intervals of the three recommenders' metrics and of their differences."""
+    st = stages_for(spark, data_dir)
+    history = st.history().select("user_id", "item_id")
+    scores = {name: metrics.user_scores(recs, st.part("holdout"), history)
+              for name, recs in _compared_lists(st, rounds).items()}
+    return intervals.bootstrap_intervals(scores, [("als", "popular"), ("reranked", "als"), ("reranked", "popular")])

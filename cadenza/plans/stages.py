@@ -156,7 +156,7 @@ def _code_version() -> str:
     """Digest of the sources that stage tables depend on: tables of other code are not reused."""
     digest = hashlib.sha1()
     root = Path(__file__).resolve().parent.parent
-    for folder in ("functions", "operators", "plans", "sources"):
+    for folder in ("functions", "operators", "plans", "sources", "streaming"):
         for path in sorted((root / folder).rglob("*.py")):
             digest.update(path.relative_to(root).as_posix().encode())
             digest.update(path.read_bytes())
