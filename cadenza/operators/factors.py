@@ -11,13 +11,14 @@ Ties are broken by the lower item code, which follows the item id order.
 
 from __future__ import annotations
 
+import posixpath
 import sys
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +29,7 @@ from cadenza.operators.topk import rank_per_group
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_CHUNK_BYTES = 64 << 20
+LEVEL_SHARES = (1 / 16, 1 / 4)      # of all candidates, by vector length, at the bounds of the levels
 QUERY_BLOCK = 8192
 _RESULT_SCHEMA = T.StructType([
     T.StructField("qid", T.LongType()),
@@ -125,23 +127,23 @@ def _matrix(features: pa.ChunkedArray, rank: int, normalize: bool) -> np.ndarray
     return rows
 
 
-def _block_topk(n_codes: int, per_chunk: int, k: int, rank: int, normalize: bool):
+def _block_topk(k: int, rank: int, normalize: bool):
     """Cogroup body: the top k of one candidate chunk for each query of one block."""
     result = pa.schema([("qid", pa.int64()), ("code", pa.int32()), ("score", pa.float64())])
 
     def run(key, queries, candidates):
-        lo = key[0].as_py() * per_chunk
-        m, n = min(per_chunk, n_codes - lo), queries.num_rows
-        if n == 0:
+        m, n = candidates.num_rows, queries.num_rows
+        if n == 0 or m == 0:
             return result.empty_table()
-        mat = np.zeros((m, rank))
-        if candidates.num_rows:
-            mat[candidates["code"].to_numpy() - lo] = _matrix(candidates["features"], rank, normalize)
+        codes = candidates["code"].to_numpy()
+        order = np.argsort(codes)       # ties go to the lower code, so columns follow the codes
+        codes, mat = codes[order], _matrix(candidates["features"], rank, normalize)[order]
         Q, qid = _matrix(queries["features"], rank, normalize), queries["qid"].to_numpy()
         skip = queries["exclude"].combine_chunks()
         skip_rows = np.repeat(np.arange(n), skip.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-        skip_cols = skip.flatten().to_numpy(zero_copy_only=False).astype(np.int64) - lo
-        inside = (skip_cols >= 0) & (skip_cols < m)
+        skip_codes = skip.flatten().to_numpy(zero_copy_only=False)
+        skip_cols = np.minimum(np.searchsorted(codes, skip_codes), m - 1)
+        inside = codes[skip_cols] == skip_codes
         skip_rows, skip_cols = skip_rows[inside], skip_cols[inside]
         step = max(1, min(256, (1 << 22) // m))     # at most 4 million scores at a time
         found = []
@@ -150,7 +152,7 @@ def _block_topk(n_codes: int, per_chunk: int, k: int, rank: int, normalize: bool
             here = slice(*np.searchsorted(skip_rows, [s, s + step]))
             S[skip_rows[here] - s, skip_cols[here]] = -np.inf
             r, c = _select_top(S, k)
-            found.append((qid[s + r], c + lo, S[r, c]))
+            found.append((qid[s + r], codes[c], S[r, c]))
         columns = (np.concatenate(part) for part in zip(*found))
         return pa.table([pa.array(col, field.type) for col, field in zip(columns, result)], schema=result)
     return run
@@ -171,6 +173,21 @@ def with_own_item(top: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     return rank_per_group(kept.drop("rank"), "qid", order)
 
 
+def _length(features: Column) -> Column:
+    return F.sqrt(F.aggregate(features, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+
+
+def _levels(items: DataFrame, normalize: bool) -> list[tuple[float, float, int]]:
+    """(least length, greatest length, items) of the length levels, longest vectors first."""
+    if normalize:       # all lengths are equal then
+        return [(0.0, 1.0, items.count())]
+    cuts = items.agg(F.percentile_approx("length", [1 - share for share in LEVEL_SHARES], 10_000)).first()[0] or []
+    bounds = sorted({*cuts, 0.0}, reverse=True)
+    level = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: F.col("length") < b)).alias("level")
+    found = {r.level: r for r in items.groupBy(level).agg(F.max("length").alias("top"), F.count(F.lit(1)).alias("n")).collect()}
+    return [(bounds[n], found[n].top, found[n].n) for n in sorted(found)]
+
+
 def top_k_by_factors(queries: DataFrame, candidates: DataFrame, n_codes: int, rank: int, k: int,
                      out_path: str, normalize: bool = False,
                      chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
@@ -180,30 +197,64 @@ def top_k_by_factors(queries: DataFrame, candidates: DataFrame, n_codes: int, ra
     ``candidates``: (code, features) with codes in [0, n_codes); a code without a row
     has a zero vector. The result (qid, code, score, rank) is written to ``out_path``
     and read back.
+
+    Candidates are split into levels by vector length. The longest vectors are searched for all
+    queries; a query goes on to a further level only if the product of its own length and the
+    greatest one there can still reach its k-th best score (``reachable``).
     """
     spark = queries.sparkSession
-    per_chunk = max(1, chunk_bytes // (rank * 8))
-    chunks, n = -(-n_codes // per_chunk), queries.count()
-    # Each query block receives a copy of every chunk, so blocks are as large as chunks; a small
-    # input is cut finer to keep all cores busy.
-    busy = min(-(-n // QUERY_BLOCK), -(-spark.sparkContext.defaultParallelism // max(chunks, 1)))
-    blocks = max(1, busy, -(-n // per_chunk))
+    per_chunk, n = max(1, chunk_bytes // (rank * 8)), queries.count()
+    zero = F.array_repeat(F.lit(0.0).cast("float"), rank)
+    items = (spark.range(n_codes).select(F.col("id").cast("int").alias("code")).join(candidates, "code", "left")
+             .select("code", F.coalesce("features", zero).alias("features")).withColumn("length", _length(F.col("features"))))
     exclude = F.col("exclude") if "exclude" in queries.columns else F.array().cast("array<int>")
+    asked = queries.select("qid", F.coalesce("features", zero).alias("features"), exclude.alias("exclude"))
+    levels = _levels(items, normalize) if n_codes else []
+
+    def search(users: DataFrame, which: list[int]) -> DataFrame:
+        """Top k of the given levels; ``users`` names in ``levels`` those that each query needs."""
+        chunks = {level: -(-levels[level][2] // per_chunk) for level in which}
+        # Each query block receives a copy of every chunk, so blocks are as large as chunks; a small
+        # input is cut finer to keep all cores busy.
+        busy = min(-(-n // QUERY_BLOCK), -(-spark.sparkContext.defaultParallelism // sum(chunks.values())))
+        blocks = max(1, busy, -(-n // per_chunk))
+        parts = F.create_map(*(F.lit(x) for pair in chunks.items() for x in pair))
+        left = (users.withColumn("level", F.explode("levels")).withColumn(
+            "chunk", F.explode(F.sequence(F.lit(0), parts[F.col("level")] - 1)))
+            .withColumn("block", F.pmod(F.xxhash64("qid"), F.lit(blocks)).cast("int"))
+            .select("qid", "features", "exclude", "level", "chunk", "block"))
+        level = F.lit(-1)
+        for one in reversed(which):
+            level = F.when((F.col("length") >= levels[one][0]) & (F.col("length") <= levels[one][1]), one).otherwise(level)
+        right = (items.withColumn("level", level if not normalize else F.lit(0)).where("level >= 0").select(
+            "code", "features", "level", F.pmod(F.xxhash64("code"), parts[F.col("level")]).cast("int").alias("chunk"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")))
+        keys = ("level", "chunk", "block")
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+            _block_topk(k, rank, normalize), _RESULT_SCHEMA)
 
-    def each(n: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    if n_codes == 0:
-        found = spark.createDataFrame([], _RESULT_SCHEMA)
-    else:
-        left = queries.select(
-            "qid", F.coalesce("features", F.array_repeat(F.lit(0.0).cast("float"), rank)).alias("features"),
-            exclude.alias("exclude"), F.pmod(F.xxhash64("qid"), F.lit(blocks)).cast("int").alias("block"),
-            each(chunks).alias("chunk"))
-        right = candidates.select("code", "features", F.floor(F.col("code") / per_chunk).cast("int").alias("chunk"),
-                                  each(blocks).alias("block"))
-        found = left.groupBy("chunk", "block").cogroup(right.groupBy("chunk", "block")).applyInArrow(
-            _block_topk(n_codes, per_chunk, k, rank, normalize), _RESULT_SCHEMA)
-    ranked = rank_per_group(found, "qid", [F.col("score").desc(), F.col("code").asc()], k=k)
-    ranked.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    order = [F.col("score").desc(), F.col("code").asc()]
+    found = spark.createDataFrame([], _RESULT_SCHEMA)
+    if levels:
+        found = search(asked.withColumn("levels", F.array(F.lit(0))), [0])
+    if len(levels) > 1:
+        first = posixpath.join(out_path, "longest")
+        rank_per_group(found, "qid", order, k=k).write.mode("overwrite").parquet(first)
+        found = spark.read.parquet(first).drop("rank")
+        more = search(reachable(asked, found, [top for _, top, _ in levels], k), list(range(1, len(levels))))
+        found = found.unionByName(more)
+    best = posixpath.join(out_path, "best")
+    rank_per_group(found, "qid", order, k=k).write.mode("overwrite").parquet(best)
+    return spark.read.parquet(best)
+
+
+def reachable(asked: DataFrame, found: DataFrame, tops: list[float], k: int) -> DataFrame:
+    """The queries with ``levels``, those after the first that may hold one of their ``k`` best.
+
+    ``found`` holds the best of the first level, ``tops`` the greatest vector length of each level.
+    Scores are compared after rounding to 9 places, hence the margin.
+    """
+    bar = found.groupBy("qid").agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("bar"))
+    open_level = [F.when(F.col("bar").isNull() | (_length(F.col("features")) * top * (1 + 1e-9) >= F.col("bar") - 2e-9), n)
+                  for n, top in enumerate(tops) if n]
+    return asked.join(bar, "qid", "left").withColumn("levels", F.array_compact(F.array(*open_level))).drop("bar")

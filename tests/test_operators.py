@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators import content, features, lists, metrics, profile, ranking, split
+from cadenza.operators import content, factors, features, lists, metrics, profile, ranking, split
 from cadenza.operators.dictionary import id_dictionary
 from cadenza.operators.factors import top_k_by_factors
 from cadenza.operators.topk import rank_per_group
@@ -223,6 +223,23 @@ def test_factor_top_k_matches_brute_force(spark):
         assert mine == order
 
 
+def test_short_vectors_are_skipped_and_the_result_stays_exact(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    items = (rng.normal(size=(400, 4)) * rng.pareto(1.5, (400, 1))).astype(np.float32).astype(float)   # few long vectors
+    users = rng.normal(size=(60, 4)).astype(np.float32).astype(float)
+    asked = []
+    seen = factors.reachable
+    monkeypatch.setattr(factors, "reachable", lambda *a: asked.append(seen(*a)) or asked[-1])
+    table = spark.createDataFrame([(c, row.tolist()) for c, row in enumerate(items)], "code int, features array<float>")
+    queries = spark.createDataFrame([(u, row.tolist()) for u, row in enumerate(users)], "qid long, features array<float>")
+    got = top_k_by_factors(queries, table, 400, 4, 5, new_run_dir(spark, "test-topk")).toPandas()
+    scores = np.round(users @ items.T, 9)
+    for u, rows in got.sort_values("rank").groupby("qid"):
+        assert list(rows.code) == sorted(range(400), key=lambda c: (-scores[u, c], c))[:5]
+    assert got.qid.nunique() == 60
+    assert asked[0].select(F.avg(F.size("levels"))).first()[0] < 1      # of two further levels
+
+
 def test_ewma_matches_the_all_rows_formula_across_blocks(spark):
     rng = np.random.default_rng(5)
     xs = rng.integers(0, 50, size=200).astype(float)
