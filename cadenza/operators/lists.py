@@ -180,3 +180,15 @@ def uptake_by_position(lists: DataFrame, requests: DataFrame, plays: DataFrame)
             .join(latest, ["user_id", "item_id"], "left")
             .groupBy("source", "rank").agg(F.count(F.lit(1)).alias("lists"), F.count_if(hit).alias("played"))
             .withColumn("uptake", F.col("played") / F.col("lists")))
+
+
+def withdraw_items(served: DataFrame, items: DataFrame, owner: str, columns: tuple[str, ...]) -> DataFrame:
+    """Stored lists without the rows that name an item missing from ``items`` in one of ``columns``.
+
+    The rest moves up, so ranks stay gapless from 1; lists are not topped up.
+    """
+    kept = served
+    for column in columns:
+        kept = kept.join(items.select(F.col("item_id").alias(column)), column, "left_semi")
+    ranked = rank_per_group(kept.withColumnRenamed("rank", "_stored"), owner, [F.col("_stored").asc()])
+    return ranked.withColumn("rank", F.col("rank").cast(served.schema["rank"].dataType)).select(*served.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators import lists, profile
-from cadenza.plans.catalogue import top_popular_tracks
+from cadenza.plans.catalogue import apply_catalog_updates, top_popular_tracks
 from cadenza.plans.stages import stages_for
 from cadenza.sources.tables import read_table, table_path
 
@@ -109,6 +109,24 @@ def compact_served_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "table_name string, column_name string, stored_type string, narrow_type string")
 
 
+def withdraw_served_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both served snapshots without the tracks that later deliveries took out of the catalogue.
+
+    The snapshots are written anew with their own columns; the result shows them in one table.
+    """
+    st = stages_for(spark, data_dir)
+    catalogue = apply_catalog_updates(spark, st)
+    parts = []
+    for name, kind, owner, item, score in (("served_recs", "personal", "user_id", "item_id", "cb_score"),
+                                           ("served_similar", "similar", "item_id", "similar_item_id", "score")):
+        current = st.stage(f"current_{name}", lambda: lists.withdraw_items(
+            st.raw(name), catalogue, owner, tuple({"item_id", item})), reads=(name, "catalog_updates"))
+        parts.append(current.select(
+            F.lit(kind).alias("list"), F.col(owner).alias("owner_id"), F.col("rank").cast("int").alias("rank"),
+            F.col(item).alias("item_id"), F.col(score).cast("double").alias("score")))
+    return parts[0].unionByName(parts[1])
+
+
 def recommendation_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Served top-10 rows with their holdout plays and history rows of the same pair."""
     st = stages_for(spark, data_dir)
