@@ -1,16 +1,14 @@
-"""Licence notices in files, found through a positional index of rare words.
+"""Licence names and notices in files, found through a positional index of rare words.
 
-Templates are short word sequences: licence names and the opening words of full notices. Each
-is indexed under its rarest word, measured by how many files of the corpus hold it. A file is
-searched only at the places of those index words: the template's other words must stand at the
-matching distances, and its key phrase must be there word for word.
+Names are short and must stand word for word. Notices are longer and may be altered: each is
+indexed under its rarest words, measured by how many files of the corpus hold them. Where a file
+has one of these words, the notice's other index words must stand at about the matching distances,
+and its key phrases, which also tell versions apart, must be there word for word.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,9 @@ from pyspark.sql import functions as F
 from cadenza.llm.common import ascii_lower, once, read_input
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-MIN_AGREEMENT = 0.8     # share of a notice's word weight that must stand in place
+INDEX_WORDS = 8         # rarest words under which a notice is indexed
+MIN_AGREEMENT = 0.7     # share of the index words' weight that must stand in place
+SLACK = 6               # words by which added or missing words may shift a place
 
 # Licence names that count wherever their words stand one after another.
 NAMES = {
@@ -28,43 +28,52 @@ NAMES = {
     "mit license": "mit",
 }
 
-# (label, notice, the phrase in it that must be there word for word).
+# Further names and fixed phrases.
+MORE_NAMES = {
+    "gnu affero general public license": "agpl",
+    "gnu lesser general public license": "lgpl",
+    "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "redistribution and use in source and binary forms": "bsd",
+    "apache license version 2 0": "apache-notice",
+    "cc by nc": "cc-by-nc",
+    "cc by sa": "cc-by-sa",
+    "all rights reserved": "all-rights-reserved",
+}
+
+GNU_NOTICE = ("is free software you can redistribute it and or modify it under the terms of the {0} as published by the "
+              "free software foundation either version {1} of the license or at your option any later version")
+BSD_NOTICE = ("redistributions of source code must retain the above copyright notice this list of conditions and the "
+              "following disclaimer redistributions in binary form must reproduce the above copyright notice this list "
+              "of conditions and the following disclaimer in the documentation and or other materials provided with the "
+              "distribution ")
+
+# (label, notice, phrases of it that must be there word for word).
 NOTICES = (
-    ("agpl", "gnu affero general public license", "affero general public license"),
-    ("lgpl", "gnu lesser general public license", "lesser general public license"),
-    ("mpl", "mozilla public license", "mozilla public license"),
-    ("epl", "eclipse public license", "eclipse public license"),
-    ("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-     "permission is hereby granted free of charge"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee",
-     "permission to use copy modify"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-     "redistribution and use in source and binary forms"),
-    ("apache-notice", "licensed under the apache license version 2 0", "apache license version 2 0"),
+    *((label, GNU_NOTICE.format(name, version), (name, f"version {version} of the license")) for label, name, version in (
+        ("gpl-2", "gnu general public license", "2"), ("gpl-3", "gnu general public license", "3"),
+        ("lgpl-2.1", "gnu lesser general public license", "2 1"), ("lgpl-3", "gnu lesser general public license", "3"),
+        ("agpl-3", "gnu affero general public license", "3"))),
+    ("bsd-2", BSD_NOTICE + "this software is provided by the copyright holders and contributors as is",
+     ("redistributions in binary form must reproduce", "with the distribution this software is provided")),
+    ("bsd-3", BSD_NOTICE + "neither the name of the copyright holder nor the names of its contributors may be used to "
+     "endorse or promote products derived from this software without specific prior written permission",
+     ("redistributions in binary form must reproduce", "neither the name of")),
+    ("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+     "associated documentation files the software to deal in the software without restriction",
+     ("permission is hereby granted free of charge",)),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+     "granted provided that the above copyright notice and this permission notice appear in all copies",
+     ("permission to use copy modify",)),
+    ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in "
+     "compliance with the license you may obtain a copy of the license at", ("apache license version 2 0",)),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was "
+     "not distributed with this file you can obtain one at", ("mozilla public license v 2 0",)),
     ("unlicense", "this is free and unencumbered software released into the public domain",
-     "free and unencumbered software"),
-    ("cc-by-nc", "cc by nc", "cc by nc"),
-    ("cc-by-sa", "cc by sa", "cc by sa"),
-    ("all-rights-reserved", "all rights reserved", "all rights reserved"),
+     ("free and unencumbered software",)),
 )
 
 
-@dataclass(frozen=True)
-class Template:
-    label: str
-    words: tuple[str, ...]
-    phrase: tuple[str, ...]
-
-    @property
-    def phrase_at(self) -> int:
-        n = len(self.phrase)
-        return next(k for k in range(len(self.words)) if self.words[k:k + n] == self.phrase)
-
-
-BASE = tuple(Template(label, tuple(name.split()), tuple(name.split())) for name, label in NAMES.items())
-MORE = tuple(Template(label, tuple(text.split()), tuple(phrase.split())) for label, text, phrase in NOTICES)
-
-
 def file_words(text: Column) -> Column:
     """Words of a text: runs of a-z (A-Z lower-cased), digits and characters beyond ASCII."""
     return F.array_remove(F.split(F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), NOT_WORD, " "), " "), "")
@@ -81,57 +90,96 @@ def word_weights(files: DataFrame, vocabulary: list[str], text: str = "text") ->
     return {w: math.log((total + 1) / (counts.get(w, 0) + 1)) + 1 for w in vocabulary}
 
 
-def rarest_word(t: Template, weight: dict[str, float]) -> int:
-    """Place of the rarest word of the template's key phrase."""
-    return t.phrase_at + max(range(len(t.phrase)), key=lambda k: (weight[t.phrase[k]], -k))
+def name_index(weight: dict[str, float]) -> Column:
+    """The names as a constant array, each with its rarest word and that word's place."""
+    def entry(name: str, label: str) -> Column:
+        words = name.split()
+        rarest = max(range(len(words)), key=lambda k: (weight[words[k]], -k))
+        return F.struct(F.lit(label).alias("label"), F.lit(name in NAMES).alias("named"),
+                        F.array(*map(F.lit, words)).alias("words"), F.lit(words[rarest]).alias("word"),
+                        F.lit(rarest).alias("at"))
+
+    return F.array(*(entry(*item) for item in (NAMES | MORE_NAMES).items()))
+
 
+def notice_postings(weight: dict[str, float]) -> list[tuple[str, int, tuple[tuple[str, int, float], ...], int]]:
+    """For each notice: label, number, its index words as (word, place, share of weight), length."""
+    out = []
+    for number, (label, text, _) in enumerate(NOTICES):
+        words = text.split()
+        single = [w for w in words if words.count(w) == 1]      # a repeated word has no one place
+        rarest = sorted(single, key=lambda w: -weight[w])[:INDEX_WORDS]
+        total = sum(weight[w] for w in rarest)
+        out.append((label, number, tuple(sorted(((w, words.index(w), weight[w] / total) for w in rarest),
+                                                key=lambda posting: posting[1])), len(words)))
+    return out
 
-def template_index(weight: dict[str, float]) -> Column:
-    """The templates as a constant array, each with its rarest word and that word's place."""
-    strings = lambda words: F.array(*map(F.lit, words))
 
-    def entry(t: Template) -> Column:
-        rarest = rarest_word(t, weight)
-        fields = {"label": F.lit(t.label), "named": F.lit(t in BASE), "words": strings(t.words),
-                  "phrase": strings(t.phrase), "phrase_at": F.lit(t.phrase_at),
-                  "weights": F.array(*(F.lit(weight[w]) for w in t.words)),
-                  "index_word": F.lit(t.words[rarest]), "index_at": F.lit(rarest)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _notice_index(postings) -> Column:
+    """A constant array with an entry for each index word of each notice."""
+    def entry(label, number, posted, length, k) -> Column:
+        word, at, _ = posted[k]
+        return F.struct(
+            F.lit(label).alias("label"), F.lit(word).alias("word"), F.lit(at).alias("at"), F.lit(k).alias("k"),
+            F.lit(length).alias("length"), F.array(*(F.lit(f" {p} ") for p in NOTICES[number][2])).alias("phrases"),
+            F.array(*(F.struct(F.lit(w).alias("word"), F.lit(a).alias("at"), F.lit(s).alias("share"))
+                      for w, a, s in posted)).alias("posted"))
 
-    return F.array(*map(entry, BASE + MORE))
+    return F.array(*(entry(*notice, k) for notice in postings for k in range(len(notice[2]))))
+
+
+def _around(words: Column, start: Column, length: Column) -> Column:
+    """``length`` words from ``start`` on, and SLACK more on both sides."""
+    low = F.greatest(start - SLACK, F.lit(0))
+    return F.slice(words, low + 1, F.greatest(start + length + SLACK - low, F.lit(0)))
 
 
 def licence_matches(files: DataFrame, text: str = "text") -> DataFrame:
     """Add to each row of ``files`` a struct ``licence`` with n_words and matches.
 
-    A match is (label, named, start, agreement): every place of a licence name, and every
-    notice whose key phrase is there and whose words in place hold at least MIN_AGREEMENT of
-    its weight. A null text has no words.
+    A match is (label, named, start, agreement): every place of a licence name, and every notice
+    whose key phrases are there and whose index words in place hold at least MIN_AGREEMENT of
+    their weight. ``named`` marks the names of NAMES. A null text has no words.
     """
-    weight = word_weights(files, sorted({w for t in BASE + MORE for w in t.words}), text)
-    templates = template_index(weight)
-    index_words = sorted({t.words[rarest_word(t, weight)] for t in BASE + MORE})
+    vocabulary = {w for name in NAMES | MORE_NAMES for w in name.split()} | {w for _, t, _ in NOTICES for w in t.split()}
+    weight = word_weights(files, sorted(vocabulary), text)
+    names, postings = name_index(weight), notice_postings(weight)
+    notices = _notice_index(postings)
+    name_words = {max(name.split(), key=lambda w: weight[w]) for name in NAMES | MORE_NAMES}
+    index_words = sorted(name_words | {w for _, _, posted, _ in postings for w, _, _ in posted})
+
+    def match(label: Column, named: Column, start: Column, agreement: Column) -> Column:
+        return F.struct(label.alias("label"), named.alias("named"), start.cast("long").alias("start"),
+                        agreement.alias("agreement"))
 
     def matches(words: Column) -> Column:
-        def here(place: Column) -> Column:
-            def has_phrase(t: Column) -> Column:
-                start = place - t["index_at"] + t["phrase_at"]
-                return (t["index_word"] == F.get(words, place)) & F.when(
-                    start >= 0, F.slice(words, start + 1, F.size(t["phrase"])) == t["phrase"]).otherwise(False)
-
-            def match(t: Column) -> Column:
-                start = place - t["index_at"]
-                in_place = F.zip_with(F.transform(t["words"], lambda w, k: F.get(words, start + k) == w), t["weights"],
-                                      lambda same, weight: F.when(same, weight).otherwise(0.0))
-                add = lambda total, x: total + x
-                return F.struct(t["label"].alias("label"), t["named"].alias("named"), start.cast("long").alias("start"),
-                                (F.aggregate(in_place, F.lit(0.0), add) / F.aggregate(t["weights"], F.lit(0.0), add))
-                                .alias("agreement"))
-
-            return F.transform(F.filter(templates, has_phrase), match)
+        def names_here(place: Column) -> Column:
+            here = F.filter(names, lambda t: (t["word"] == F.get(words, place)) & F.when(
+                place >= t["at"], F.slice(words, place - t["at"] + 1, F.size(t["words"])) == t["words"]).otherwise(False))
+            return F.transform(here, lambda t: match(t["label"], t["named"], place - t["at"], F.lit(1.0)))
+
+        def notices_here(place: Column) -> Column:
+            def checked(t: Column) -> Column:
+                start = place - t["at"]
+                in_place = F.transform(t["posted"], lambda p: F.array_contains(
+                    _around(words, start + p["at"], F.lit(1)), p["word"]))
+                agreement = F.aggregate(F.zip_with(in_place, t["posted"], lambda there, p: F.when(there, p["share"])
+                                                   .otherwise(0.0)), F.lit(0.0), lambda total, x: total + x)
+                # A notice counts once, at the first of its index words that is there.
+                first = F.array_position(in_place, True) == t["k"] + 1
+                return F.struct(t.alias("t"), start.alias("start"), agreement.alias("agreement"), first.alias("first"))
+
+            def has_phrases(c: Column) -> Column:
+                passage = F.concat(F.lit(" "), F.array_join(_around(words, c["start"], c["t"]["length"]), " "), F.lit(" "))
+                return F.forall(c["t"]["phrases"], lambda phrase: F.contains(passage, phrase))
+
+            here = F.transform(F.filter(notices, lambda t: t["word"] == F.get(words, place)), checked)
+            here = F.filter(here, lambda c: c["first"] & (c["agreement"] >= MIN_AGREEMENT))
+            return F.transform(F.filter(here, has_phrases), lambda c: match(
+                c["t"]["label"], F.lit(False), F.greatest(c["start"], F.lit(0)), F.least(c["agreement"], F.lit(1.0))))
 
         places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(index_words), i)))
-        found = F.filter(F.flatten(F.transform(places, here)), lambda m: m["agreement"] >= MIN_AGREEMENT)
+        found = F.flatten(F.transform(places, lambda place: F.concat(names_here(place), notices_here(place))))
         return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("matches"))
 
     return files.withColumn("licence", once(file_words(F.col(text)), matches))

@@ -8,7 +8,7 @@ the driver sees a fixed number of sums whatever the size of the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -18,27 +18,43 @@ DIMENSIONS = ("source", "lang", "n_chars")
 SHARDS = 24
 BINS = 1024
 TOLERANCE = 0.0005      # of a shard's bytes: how far a cut may be off
-PLACE_BITS, TIE_BITS, REPEAT_BITS = 31, 22, 10
+PLACE_BITS, TIE_BITS, REPEAT_BITS = 25, 18, 20
 
 
-def _position(df: DataFrame, column: str) -> Column:
-    """A number in the order of the column: numbers as they are, others by their first six bytes."""
-    if isinstance(df.schema[column].dataType, NumericType):
-        return F.col(column).cast("double")
-    head = F.substring(F.rpad(F.hex(F.col(column).cast("string").cast("binary")), 12, "0"), 1, 12)
-    return F.conv(head, 16, 10).cast("double")
+def with_positions(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
+    """Replace each dimension by ``_p0``, ``_p1`` ...: a number in its order, null for null.
+
+    Numbers stay as they are. Other values are sorted in ranges spread over the cluster and
+    numbered, so that values which begin alike are as far apart as any.
+    """
+    for k, column in enumerate(dimensions):
+        if isinstance(rows.schema[column].dataType, NumericType):
+            rows = rows.withColumn(f"_p{k}", F.col(column).cast("double"))
+            continue
+        value = F.col(column).cast("string")
+        values = materialise(rows.select(value.alias("_value")).where("_value is not null").distinct()
+                             .repartitionByRange("_value").withColumn("_range", F.spark_partition_id()), "values")
+        sizes = sorted(values.groupBy("_range").count().collect())      # one row a range
+        before = {r["_range"]: sum(s["count"] for s in sizes[:n]) for n, r in enumerate(sizes)}
+        shift = F.create_map(*(F.lit(x) for pair in before.items() for x in pair)) if before else F.create_map(F.lit(0), F.lit(0))
+        inside = F.row_number().over(Window.partitionBy("_range").orderBy("_value"))
+        rows = rows.join(values.select("_value", (F.try_element_at(shift, F.col("_range")) + inside).cast("double")
+                                       .alias(f"_p{k}")), value == F.col("_value"), "left").drop("_value")
+    return rows
 
 
 def _split_keys(df: DataFrame, dimensions: tuple[str, ...], identity: list[str]) -> DataFrame:
     """Replace ``dimensions`` by ``keys``: for each a sortable number that also orders ties.
 
     The place within the dimension's range comes first (nulls at the start), then a hash of the
-    row's identity, then a few bits of its storage place, which part rows that are repeated.
+    text, which keeps equal texts together, then a hash of the row, which lets a cut part them.
     """
-    placed = df.select(*identity, "size", *(_position(df, d).alias(f"_p{k}") for k, d in enumerate(dimensions)),
-                       F.monotonically_increasing_id().alias("row_id"))
-    ends = placed.agg(*(f(f"_p{k}") for k in range(len(dimensions)) for f in (F.min, F.max))).first()
-    tie = (F.shiftleft(F.xxhash64(*identity).bitwiseAND(F.lit((1 << TIE_BITS) - 1)), REPEAT_BITS)
+    wanted = df.select(*identity, "size", *(F.col(d).alias(f"_d{k}") for k, d in enumerate(dimensions)))
+    places = [f"_p{k}" for k in range(len(dimensions))]
+    placed = materialise(with_positions(wanted, tuple(f"_d{k}" for k in range(len(dimensions))))
+                         .select(*identity, "size", *places, F.monotonically_increasing_id().alias("row_id")), "positions")
+    ends = placed.agg(*(f(p) for p in places for f in (F.min, F.max))).first()
+    tie = (F.shiftleft(F.xxhash64("text_crc32").bitwiseAND(F.lit((1 << TIE_BITS) - 1)), REPEAT_BITS)
            + F.xxhash64("row_id").bitwiseAND(F.lit((1 << REPEAT_BITS) - 1)))
     keys = []
     for k in range(len(dimensions)):
