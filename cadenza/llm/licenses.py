@@ -2,8 +2,8 @@
 
 Names are short and must stand word for word. Notices are longer and may be altered: each is
 indexed under its rarest words, measured by how many files of the corpus hold them. Where a file
-has one of these words, the notice's other index words must stand at about the matching distances,
-and its key phrases, which also tell versions apart, must be there word for word.
+has one of these words, others of them must stand at about the matching distances; then most of the
+notice's words must be in place, and its key phrases, which also tell versions apart, word for word.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from cadenza.llm.common import ascii_lower, once, read_input
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 INDEX_WORDS = 8         # rarest words under which a notice is indexed
-MIN_AGREEMENT = 0.7     # share of the index words' weight that must stand in place
+MIN_INDEX_WORDS = 2     # index words at matching distances before a notice is compared
+MIN_AGREEMENT = 0.8     # share of a notice's word weight that must stand in place
 SLACK = 6               # words by which added or missing words may shift a place
 
 # Licence names that count wherever their words stand one after another.
@@ -102,30 +103,26 @@ def name_index(weight: dict[str, float]) -> Column:
     return F.array(*(entry(*item) for item in (NAMES | MORE_NAMES).items()))
 
 
-def notice_postings(weight: dict[str, float]) -> list[tuple[str, int, tuple[tuple[str, int, float], ...], int]]:
-    """For each notice: label, number, its index words as (word, place, share of weight), length."""
-    out = []
-    for number, (label, text, _) in enumerate(NOTICES):
-        words = text.split()
-        single = [w for w in words if words.count(w) == 1]      # a repeated word has no one place
-        rarest = sorted(single, key=lambda w: -weight[w])[:INDEX_WORDS]
-        total = sum(weight[w] for w in rarest)
-        out.append((label, number, tuple(sorted(((w, words.index(w), weight[w] / total) for w in rarest),
-                                                key=lambda posting: posting[1])), len(words)))
-    return out
+def index_words(text: str, weight: dict[str, float]) -> list[str]:
+    """A notice's rarest words, in its order. A repeated word has no one place and isn't taken."""
+    words = text.split()
+    return sorted(sorted((w for w in words if words.count(w) == 1), key=lambda w: -weight[w])[:INDEX_WORDS], key=words.index)
 
 
-def _notice_index(postings) -> Column:
-    """A constant array with an entry for each index word of each notice."""
-    def entry(label, number, posted, length, k) -> Column:
-        word, at, _ = posted[k]
-        return F.struct(
-            F.lit(label).alias("label"), F.lit(word).alias("word"), F.lit(at).alias("at"), F.lit(k).alias("k"),
-            F.lit(length).alias("length"), F.array(*(F.lit(f" {p} ") for p in NOTICES[number][2])).alias("phrases"),
-            F.array(*(F.struct(F.lit(w).alias("word"), F.lit(a).alias("at"), F.lit(s).alias("share"))
-                      for w, a, s in posted)).alias("posted"))
-
-    return F.array(*(entry(*notice, k) for notice in postings for k in range(len(notice[2]))))
+def notice_index(weight: dict[str, float]) -> tuple[Column, Column]:
+    """The postings (index word, notice, place) and the notices they lead to, as constant arrays."""
+    postings, notices = [], []
+    for number, (label, text, phrases) in enumerate(NOTICES):
+        words, rarest = text.split(), index_words(text, weight)
+        total = sum(weight[w] for w in words)
+        postings += [F.struct(F.lit(w).alias("word"), F.lit(number).alias("notice"), F.lit(words.index(w)).alias("at"),
+                              F.lit(k + 1).alias("nth")) for k, w in enumerate(rarest)]
+        word = lambda w, at: F.struct(F.lit(w).alias("word"), F.lit(at).alias("at"), F.lit(weight[w] / total).alias("share"))
+        notices.append(F.struct(
+            F.lit(label).alias("label"), F.array(*(word(w, words.index(w)) for w in rarest)).alias("rarest"),
+            F.array(*(word(w, at) for at, w in enumerate(words))).alias("words"),
+            F.array(*(F.lit(f" {p} ") for p in phrases)).alias("phrases")))
+    return F.array(*postings), F.array(*notices)
 
 
 def _around(words: Column, start: Column, length: Column) -> Column:
@@ -138,15 +135,14 @@ def licence_matches(files: DataFrame, text: str = "text") -> DataFrame:
     """Add to each row of ``files`` a struct ``licence`` with n_words and matches.
 
     A match is (label, named, start, agreement): every place of a licence name, and every notice
-    whose key phrases are there and whose index words in place hold at least MIN_AGREEMENT of
-    their weight. ``named`` marks the names of NAMES. A null text has no words.
+    whose key phrases are there and whose words in place hold at least MIN_AGREEMENT of its
+    weight. ``named`` marks the names of NAMES. A null text has no words.
     """
     vocabulary = {w for name in NAMES | MORE_NAMES for w in name.split()} | {w for _, t, _ in NOTICES for w in t.split()}
     weight = word_weights(files, sorted(vocabulary), text)
-    names, postings = name_index(weight), notice_postings(weight)
-    notices = _notice_index(postings)
-    name_words = {max(name.split(), key=lambda w: weight[w]) for name in NAMES | MORE_NAMES}
-    index_words = sorted(name_words | {w for _, _, posted, _ in postings for w, _, _ in posted})
+    names, (postings, notices) = name_index(weight), notice_index(weight)
+    searched = sorted({max(name.split(), key=lambda w: weight[w]) for name in NAMES | MORE_NAMES}
+                      | {w for _, text, _ in NOTICES for w in index_words(text, weight)})
 
     def match(label: Column, named: Column, start: Column, agreement: Column) -> Column:
         return F.struct(label.alias("label"), named.alias("named"), start.cast("long").alias("start"),
@@ -158,27 +154,35 @@ def licence_matches(files: DataFrame, text: str = "text") -> DataFrame:
                 place >= t["at"], F.slice(words, place - t["at"] + 1, F.size(t["words"])) == t["words"]).otherwise(False))
             return F.transform(here, lambda t: match(t["label"], t["named"], place - t["at"], F.lit(1.0)))
 
+        def in_place(start: Column, wanted: Column) -> Column:
+            return F.transform(wanted, lambda w: F.array_contains(_around(words, start + w["at"], F.lit(1)), w["word"]))
+
         def notices_here(place: Column) -> Column:
-            def checked(t: Column) -> Column:
-                start = place - t["at"]
-                in_place = F.transform(t["posted"], lambda p: F.array_contains(
-                    _around(words, start + p["at"], F.lit(1)), p["word"]))
-                agreement = F.aggregate(F.zip_with(in_place, t["posted"], lambda there, p: F.when(there, p["share"])
-                                                   .otherwise(0.0)), F.lit(0.0), lambda total, x: total + x)
+            def candidate(posting: Column) -> Column:
+                return F.struct(F.get(notices, posting["notice"]).alias("notice"), (place - posting["at"]).alias("start"),
+                                posting["nth"].alias("nth"))
+
+            def meets(c: Column) -> Column:
                 # A notice counts once, at the first of its index words that is there.
-                first = F.array_position(in_place, True) == t["k"] + 1
-                return F.struct(t.alias("t"), start.alias("start"), agreement.alias("agreement"), first.alias("first"))
+                return once(in_place(c["start"], c["notice"]["rarest"]), lambda there: (
+                    F.array_position(there, True) == c["nth"]) & (F.size(F.filter(there, lambda x: x)) >= MIN_INDEX_WORDS))
 
             def has_phrases(c: Column) -> Column:
-                passage = F.concat(F.lit(" "), F.array_join(_around(words, c["start"], c["t"]["length"]), " "), F.lit(" "))
-                return F.forall(c["t"]["phrases"], lambda phrase: F.contains(passage, phrase))
+                passage = F.array_join(_around(words, c["start"], F.size(c["notice"]["words"])), " ")
+                return once(F.concat(F.lit(" "), passage, F.lit(" ")), lambda text: F.forall(
+                    c["notice"]["phrases"], lambda phrase: F.contains(text, phrase)))
+
+            def compared(c: Column) -> Column:
+                shares = F.zip_with(in_place(c["start"], c["notice"]["words"]), c["notice"]["words"],
+                                    lambda there, w: F.when(there, w["share"]).otherwise(0.0))
+                agreement = F.aggregate(shares, F.lit(0.0), lambda total, x: total + x)
+                return match(c["notice"]["label"], F.lit(False), F.greatest(c["start"], F.lit(0)), F.least(agreement, F.lit(1.0)))
 
-            here = F.transform(F.filter(notices, lambda t: t["word"] == F.get(words, place)), checked)
-            here = F.filter(here, lambda c: c["first"] & (c["agreement"] >= MIN_AGREEMENT))
-            return F.transform(F.filter(here, has_phrases), lambda c: match(
-                c["t"]["label"], F.lit(False), F.greatest(c["start"], F.lit(0)), F.least(c["agreement"], F.lit(1.0))))
+            here = F.transform(F.filter(postings, lambda p: p["word"] == F.get(words, place)), candidate)
+            here = F.transform(F.filter(F.filter(here, meets), has_phrases), compared)
+            return F.filter(here, lambda m: m["agreement"] >= MIN_AGREEMENT)
 
-        places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(index_words), i)))
+        places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(searched), i)))
         found = F.flatten(F.transform(places, lambda place: F.concat(names_here(place), notices_here(place))))
         return F.struct(F.size(words).cast("long").alias("n_words"), found.alias("matches"))
 
