@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from math import sqrt
 
 import pytest
@@ -48,3 +48,28 @@ def test_shared_listeners(spark, plays, entries, most):
 def test_shared_listeners_are_not_joined_as_rows(spark, plays):
     history = spark.createDataFrame(plays, "user_id bigint, item_id bigint, item_code int")
     assert "Join" not in plan(content.colistened(history, 5))
+
+
+@pytest.mark.parametrize("most", [1 << 22, 30])
+def test_sums_over_neighbours(spark, plays, most):
+    rng = random.Random(8)
+    near = {i: {j: rng.randint(1, 8) / 4 for j in rng.sample(range(1, 60), 6)} for i in range(1, 38)}
+    counts, seen, sums = Counter((u, i) for u, i, _ in plays), defaultdict(set), defaultdict(Counter)
+    for (u, i), n in counts.items():
+        seen[u].add(i)
+        for j, sim in near.get(i, {}).items():
+            sums[u][j] += n * sim
+    expected = {(u, j, s, rank) for u in sums for rank, (j, s) in enumerate(
+        sorted(((j, s) for j, s in sums[u].items() if j not in seen[u]), key=lambda x: (-x[1], x[0]))[:7], 1)}
+    got = blocks.best_by_neighbors(
+        spark.createDataFrame([(u, i, n) for (u, i), n in counts.items()], "user_id bigint, key bigint, plays bigint"),
+        spark.createDataFrame([(i, j, s) for i in near for j, s in near[i].items()], "key bigint, neighbor_id bigint, sim double"),
+        spark.createDataFrame([r[:2] for r in plays], "user_id bigint, item_id bigint"), 7, most)
+    assert {tuple(r) for r in got.collect()} == expected
+
+
+def test_sums_over_neighbours_are_not_grouped_as_rows(spark, plays):
+    history = spark.createDataFrame([r[:2] for r in plays], "user_id bigint, item_id bigint")
+    near = spark.createDataFrame([(1, 2, 0.5)], "item_id bigint, neighbor_id bigint, sim double")
+    counts = history.groupBy("user_id", "item_id").count().withColumnRenamed("count", "plays")
+    assert "FlatMapCoGroupsInArrow" in plan(content.recommend_from_neighbors(counts, near, history, 7))
