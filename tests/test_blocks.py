@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 from math import sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
-from cadenza.operators import blocks, content
+from cadenza.operators import blocks, content, features
+from cadenza.operators.topk import rank_per_group
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +75,18 @@ def test_sums_over_neighbours_are_not_grouped_as_rows(spark, plays):
     near = spark.createDataFrame([(1, 2, 0.5)], "item_id bigint, neighbor_id bigint, sim double")
     counts = history.groupBy("user_id", "item_id").count().withColumnRenamed("count", "plays")
     assert "FlatMapCoGroupsInArrow" in plan(content.recommend_from_neighbors(counts, near, history, 7))
+
+
+def test_neighbours_of_genre_lists_form_no_pairs_as_rows(spark):
+    rng = random.Random(5)
+    rows = [(n, [rng.randint(1, 9) for _ in range(rng.randint(1, 4))]) for n in range(400)]
+    items = spark.createDataFrame(rows, "item_id bigint, genres array<bigint>")
+    weights = content.bm25_weights(features.item_tag_matrix(items), items)
+    table, entries = content.signature_vectors(items, weights, 10)
+    found = content.signature_neighbors(table, entries, 10)
+    assert "FlatMapCoGroupsInArrow" in plan(found)
+    whole = sorted(tuple(map(str, r)) for r in found.collect())
+    vectors = entries.groupBy("sig").agg(F.collect_list("genre_id").alias("tags"), F.collect_list(F.abs("weight")).alias("weights"))
+    parts = blocks.closest_groups(vectors.join(table.withColumnRenamed("first_ids", "ids"), "sig"), 10, 40, ids_at_once=50)
+    best = rank_per_group(parts.withColumn("sim", F.round("sim", 9)), "sig", [F.col("sim").desc(), F.col("neighbor_id").asc()], k=10)
+    assert sorted(tuple(map(str, r)) for r in best.collect()) == whole
