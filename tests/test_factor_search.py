@@ -22,3 +22,21 @@ def test_search_in_tiles_equals_a_full_sort(monkeypatch, k):
         best = left[np.lexsort((left, -exact[left]))][:k]
         assert cols[rows == q].tolist() == best.tolist()
         np.testing.assert_allclose(scores[rows == q], exact[best], atol=2e-9)
+
+
+def test_the_fit_has_one_block_per_core_at_most(spark, monkeypatch):
+    asked = {}
+
+    class Recorded(factors.ALS):
+        def __init__(self, **settings):
+            asked.update(settings)
+            super().__init__(**settings)
+
+    monkeypatch.setattr(factors, "ALS", Recorded)
+    spark.conf.set("spark.sql.shuffle.partitions", "48")
+    try:
+        counts = spark.createDataFrame([(n % 5, n % 7, 1 + n % 3) for n in range(35)], "user_code int, item_code int, plays long")
+        factors.fit_als(counts, rank=2, iterations=1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert asked["numUserBlocks"] == asked["numItemBlocks"] == spark.sparkContext.defaultParallelism

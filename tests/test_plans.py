@@ -34,6 +34,12 @@ def test_play_log_scan_prunes_columns_and_pushes_the_null_filter(spark, folder):
     assert "IsNotNull(track_id)" in text
 
 
+def test_plays_are_dealt_out_before_repeats_are_looked_for(spark, folder):
+    text = plan(cleaning.dedup_plays(read_raw(spark, folder, "interactions")))
+    tree = text[:text.index("(1)")] if "(1)" in text else text
+    assert "REPARTITION_BY_NUM" in text and "HashAggregate" not in tree[tree.index("Exchange"):]
+
+
 def test_history_cap_is_limited_before_the_shuffle(spark, folder):
     plays = read_raw(spark, folder, "interactions").withColumnRenamed("track_id", "item_id")
     assert "WindowGroupLimit" in plan(split.cap_history(plays, 100))
