@@ -95,7 +95,7 @@ def test_nightly_lists_come_from_the_saved_models(spark, small, tmp_path):
 
 def copied_tables(source, folder):
     for name in ("tracks", "interactions", "live_plays"):
-        shutil.copy(os.path.join(source, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
 
 
 def test_new_live_plays_change_the_lists_without_a_fit(spark, small, tmp_path, monkeypatch):
