@@ -24,6 +24,24 @@ def test_search_in_tiles_equals_a_full_sort(monkeypatch, k):
         np.testing.assert_allclose(scores[rows == q], exact[best], atol=2e-9)
 
 
+def test_close_scores_are_told_apart_in_double_precision(monkeypatch):
+    monkeypatch.setattr(factors, "COLUMNS", 64)
+    rng = np.random.default_rng(5)
+    queries = rng.normal(size=(300, 8))     # more than are searched at a time
+    items = rng.normal(size=8) + rng.integers(0, 50, (1000, 8)) * 1e-8      # equal in single precision
+    products = []
+    monkeypatch.setattr(factors.np, "round", lambda x, places, plain=np.round: products.append(x.size) or plain(x, places))
+    none = np.zeros(0, np.int64)
+    rows, cols, _ = factors._search(queries, items, none, none, 5)
+    exact = (queries @ items.T).round(9)
+    for q in range(300):
+        assert cols[rows == q].tolist() == np.lexsort((np.arange(1000), -exact[q]))[:5].tolist()
+    products.clear()
+    spread = rng.normal(size=(1000, 8))
+    factors._search(queries, spread, none, none, 5)
+    assert sum(products) < queries.shape[0] * 1000 / 5      # the others were left out in single precision
+
+
 def test_the_fit_has_one_block_per_core_at_most(spark, monkeypatch):
     asked = {}
 
